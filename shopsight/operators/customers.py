@@ -67,10 +67,10 @@ def ltv_segments(t: ShopTables) -> DataFrame:
                .when(n <= 6, LTV_SEGMENTS[2]).otherwise(LTV_SEGMENTS[3]))
     return (customer_ltv(t).groupBy(segment.alias("customer_frequency_segment"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("customer_count"),
-                 F.avg("total_revenue").cast("double").alias("avg_ltv"),
-                 F.avg("avg_order_value").cast("double").alias("avg_order_value"),
-                 F.avg("total_orders").cast("double").alias("avg_order_frequency"),
-                 F.avg("customer_lifespan_days").cast("double").alias("avg_lifespan_days"),
+                 F.avg(F.col("total_revenue").cast("double")).alias("avg_ltv"),
+                 F.avg(F.col("avg_order_value").cast("double")).alias("avg_order_value"),
+                 F.avg(F.col("total_orders").cast("double")).alias("avg_order_frequency"),
+                 F.avg(F.col("customer_lifespan_days").cast("double")).alias("avg_lifespan_days"),
                  money(F.sum("total_revenue")).alias("total_segment_revenue"))
             .orderBy(F.desc_nulls_last("avg_ltv")))
 

@@ -40,7 +40,7 @@ def product_line_sums(t: ShopTables, compat: bool = False) -> DataFrame:
                  F.sum("quantity").alias("units_sold"),
                  F.sum("net_revenue").alias("total_revenue"),
                  F.sum(F.when(net_defined, F.col("quantity"))).alias("_net_units"),
-                 F.avg("unit_price").alias("avg_selling_price"),
+                 F.avg(F.col("unit_price").cast("double")).alias("avg_selling_price"),
                  F.avg(per_unit).alias("_avg_net_per_unit"),
                  F.avg(discount_pct).alias("_avg_discount_pct")))
 
@@ -101,7 +101,7 @@ def category_performance(t: ShopTables, compat: bool = False) -> DataFrame:
                  F.sum("units_sold").alias("units_sold"),
                  F.sum("total_revenue").alias("revenue"),
                  F.avg("avg_selling_price").alias("avg_price"),
-                 F.avg("cost_price").alias("avg_cost"),
+                 F.avg(F.col("cost_price").cast("double")).alias("avg_cost"),
                  F.sum("total_profit").alias("total_profit"))
             .select("category", F.col("product_count").cast("bigint").alias("product_count"),
                     F.col("order_count").cast("bigint").alias("order_count"),

@@ -93,11 +93,11 @@ def rfm_segment_summary(t: ShopTables, as_of: date | str | None,
     seg = with_segments(rfm_scores(t, as_of, compat=compat, keep_line_mean=True))
     grouped = seg.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("customer_count"),
-        F.avg("recency_days").cast("double").alias("avg_recency"),
-        F.avg("frequency").cast("double").alias("avg_frequency"),
-        F.avg("monetary_value").cast("double").alias("avg_monetary_value"),
+        F.avg(F.col("recency_days").cast("double")).alias("avg_recency"),
+        F.avg(F.col("frequency").cast("double")).alias("avg_frequency"),
+        F.avg(F.col("monetary_value").cast("double")).alias("avg_monetary_value"),
         F.sum("monetary_value").alias("total_revenue"),
-        F.avg("avg_line_value").cast("double").alias("avg_order_value"))
+        F.avg(F.col("avg_line_value").cast("double")).alias("avg_order_value"))
     everyone = F.sum("customer_count").over(Window.partitionBy())  # at most nine segment rows
     return (grouped.select(
         "customer_segment", F.col("customer_count").cast("bigint").alias("customer_count"),

@@ -23,9 +23,12 @@ KPI_COLUMNS = ("month", "active_customers", "total_orders", "revenue", "aov", "u
                "new_customers")
 
 
-def windowed_order_facts(t: ShopTables, as_of: date | str | None, months: int) -> DataFrame:
+def windowed_order_facts(t: ShopTables, as_of: date | str | None, months: int,
+                         only_months: list[str] | None = None) -> DataFrame:
     """Per-order facts of completed orders dated on or after ``as_of - months``."""
     orders = completed_orders(t).filter(F.col("order_date") >= window_start(as_of, months))
+    if only_months is not None:
+        orders = orders.filter(month_key("order_date").isin(only_months))
     return order_facts(t, net_lines(t, orders))
 
 
@@ -51,13 +54,16 @@ def monthly_rollup(orders: DataFrame, cohorts: DataFrame) -> DataFrame:
                  .alias("new_customers")))
 
 
-def monthly_metrics(t: ShopTables, as_of: date | str | None, months: int = 12) -> DataFrame:
+def monthly_metrics(t: ShopTables, as_of: date | str | None, months: int = 12,
+                    only_months: list[str] | None = None) -> DataFrame:
     """Per-month active customers, orders, revenue, order value, units and new customers.
 
     Over completed lines with ``order_date >= as_of - months``. ``aov`` is revenue per order,
     rounded to 2. A new customer's first completed order in all history falls in the month.
+    ``only_months`` restricts the roll-up to those 'YYYY-MM' months (first purchases still come
+    from all history).
     """
-    facts = windowed_order_facts(t, as_of, months)
+    facts = windowed_order_facts(t, as_of, months, only_months)
     rolled = monthly_rollup(facts, customer_cohorts(t))
     return rolled.select(
         "month",

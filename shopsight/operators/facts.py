@@ -39,11 +39,12 @@ def lines_of(t: ShopTables, orders: DataFrame, extra: tuple[str, ...] = ()) -> D
     """Distinct lines of the given orders, with the order's columns attached.
 
     ``orders`` must hold ``order_id`` once per order. Lines without a matching order drop out.
-    Copies are removed with a distinct over whole rows: copies agree in every column, and keeping
-    all columns as grouping keys lets later filters on any of them move below the distinct.
+    Copies agree in every column, so removing them keyed on ``(order_id, order_item_id)`` keeps
+    the join's partitioning, and columns no report reads are pruned from the scan. Filters on
+    order columns belong in ``orders``, where they reach the header scan.
     """
     lines = t.order_items.select(*LINE_COLUMNS, *extra)
-    return lines.join(orders, "order_id").distinct()
+    return lines.join(orders, "order_id").dropDuplicates(["order_id", "order_item_id"])
 
 
 def net_lines(t: ShopTables, orders: DataFrame | None = None) -> DataFrame:

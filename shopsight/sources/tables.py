@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.sources.schemas import SCHEMAS
@@ -48,13 +49,21 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet",
-                completed_status: str = COMPLETED) -> ShopTables:
+                completed_status: str = COMPLETED,
+                optional: tuple[str, ...] = ()) -> ShopTables:
     """Scan the seven shop tables stored below ``location``.
 
     ``fmt`` is any file format Spark reads (parquet, orc, json, csv with a header). Nothing is read
-    until an analysis runs.
+    until an analysis runs. Tables named in ``optional`` may be absent and then load empty.
     """
-    frames = {name: read_table(spark, location, name, fmt) for name in SCHEMAS}
+    frames = {}
+    for name in SCHEMAS:
+        try:
+            frames[name] = read_table(spark, location, name, fmt)
+        except AnalysisException:
+            if name not in optional:
+                raise
+            frames[name] = spark.createDataFrame([], SCHEMAS[name])
     return ShopTables(completed_status=completed_status, **frames)
 
 

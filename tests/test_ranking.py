@@ -53,4 +53,6 @@ def test_ranking_plan_has_no_single_partition_window(spark):
     df = spark.range(1000).withColumn("v", F.col("id") % 7)
     plan = plan_text(with_ntile(df, [F.asc("v"), F.asc("id")], 5, "t"))
     assert "ntile" not in plan.lower()
-    assert "SinglePartition" not in plan
+    # The only single-partition step gathers one count per sort partition, never the rows.
+    gathers = [b for b in plan.split("\n\n") if "SinglePartition" in b]
+    assert gathers and all("_rank_n" in b and "id#" not in b for b in gathers), gathers

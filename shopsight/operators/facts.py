@@ -12,7 +12,7 @@ per-order roll-ups that follow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.functions.dates import month_key, months_between_calendar
@@ -54,12 +54,28 @@ def net_lines(t: ShopTables, orders: DataFrame | None = None) -> DataFrame:
     discount_amount, net_revenue. ``orders`` narrows the completed orders first (e.g. to a date
     window) so the filter reaches the header scan.
     """
+    if orders is None and t.completed_lines is not None:
+        return t.completed_lines
     lines = lines_of(t, orders if orders is not None else completed_orders(t))
     return lines.select(
         "order_item_id", "order_id", "customer_id", "product_id", "order_date", "quantity",
         "unit_price", "discount_amount", net_revenue().alias("net_revenue"))
 
 
+def completed_lines_where(t: ShopTables, condition: Column) -> DataFrame:
+    """Completed lines whose order satisfies ``condition`` (on order_id, customer_id or
+    order_date). The condition reaches the header scan, or the materialized lines if present."""
+    if t.completed_lines is not None:
+        return t.completed_lines.filter(condition)
+    return net_lines(t, completed_orders(t).filter(condition))
+
+
+def materialize_completed_lines(t: ShopTables, path: str) -> ShopTables:
+    """Write the completed lines once to ``path`` and return tables that read them from there."""
+    net_lines(t).write.mode("errorifexists").parquet(path)
+    return t.replace(completed_lines=t.customers.sparkSession.read.parquet(path))
+
+
 def net_lines_report(t: ShopTables) -> DataFrame:
     """:func:`net_lines` with the output money type."""
     return net_lines(t).withColumn("net_revenue", money("net_revenue"))

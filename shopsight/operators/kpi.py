@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.dates import month_key, window_start
 from shopsight.functions.money import growth_pct, money, ratio
-from shopsight.operators.facts import completed_orders, customer_cohorts, net_lines, order_facts
+from shopsight.operators.facts import completed_lines_where, customer_cohorts, order_facts
 from shopsight.sources.tables import ShopTables
 
 KPI_COLUMNS = ("month", "active_customers", "total_orders", "revenue", "aov", "units_sold",
@@ -26,10 +26,10 @@ KPI_COLUMNS = ("month", "active_customers", "total_orders", "revenue", "aov", "u
 def windowed_order_facts(t: ShopTables, as_of: date | str | None, months: int,
                          only_months: list[str] | None = None) -> DataFrame:
     """Per-order facts of completed orders dated on or after ``as_of - months``."""
-    orders = completed_orders(t).filter(F.col("order_date") >= window_start(as_of, months))
+    condition = F.col("order_date") >= window_start(as_of, months)
     if only_months is not None:
-        orders = orders.filter(month_key("order_date").isin(only_months))
-    return order_facts(t, net_lines(t, orders))
+        condition = condition & month_key("order_date").isin(only_months)
+    return order_facts(t, completed_lines_where(t, condition))
 
 
 def monthly_rollup(orders: DataFrame, cohorts: DataFrame) -> DataFrame:

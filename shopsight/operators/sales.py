@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.dates import age_years, day_name, month_key, month_name, window_start
 from shopsight.functions.money import currency, line_profit, money, pct, ratio, thousands
-from shopsight.operators.facts import (completed_orders, customer_order_facts, net_lines,
-                                       order_facts)
+from shopsight.operators.facts import (completed_lines_where, completed_orders,
+                                       customer_order_facts, net_lines, order_facts)
 from shopsight.sources.tables import ShopTables
 
 
@@ -41,8 +41,8 @@ def business_summary(t: ShopTables) -> DataFrame:
 
 def monthly_revenue_trend(t: ShopTables, as_of: date | str | None, months: int = 24) -> DataFrame:
     """Orders, revenue and mean line value per month since ``as_of - months`` (no upper bound)."""
-    orders = completed_orders(t).filter(F.col("order_date") >= window_start(as_of, months))
-    facts = order_facts(t, net_lines(t, orders))
+    facts = order_facts(t, completed_lines_where(
+        t, F.col("order_date") >= window_start(as_of, months)))
     return (facts.groupBy(month_key("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("order_total").alias("revenue"),

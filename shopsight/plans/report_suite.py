@@ -9,7 +9,10 @@ and rewrites any folder that was left half-written.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from shopsight.operators import baskets, cohorts, customers, kpi, products, rfm, sales
 from shopsight.plans.jobs import AS_OF
 from shopsight.session import work_dir
-from shopsight.sinks.export import export_report, read_report
+from shopsight.operators.facts import materialize_completed_lines
+from shopsight.sinks.export import export_report
 from shopsight.sources.tables import ShopTables, load_tables
 
 LOG_SCHEMA = "report_name string, as_of date, rows_written bigint, finished_at timestamp"
@@ -67,22 +71,36 @@ def completed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_report_suite(t: ShopTables, root: str, as_of: date,
-                     reports: dict[str, Report] | None = None) -> DataFrame:
+                     reports: dict[str, Report] | None = None,
+                     parallelism: int = 4) -> DataFrame:
     """Run and export every report for ``as_of``; returns ``report_name, rows_written``."""
     spark = t.customers.sparkSession
     reports = reports if reports is not None else REPORTS
     done = {r["report_name"] for r in completed(spark, root)
             .filter(F.col("as_of") == F.lit(as_of)).select("report_name").collect()}
-    for name, build in reports.items():
-        if name in done:
-            continue
-        df = build(t, as_of)
-        path = report_path(root, name, as_of)
-        export_report(df, path)
-        rows = read_report(spark, path, df.schema).count()
+    todo = [name for name in reports if name not in done]
+    if not todo:
+        return _written(spark, root, as_of, reports)
+    # Completed lines feed nearly every report: de-duplicate and join them once per run.
+    shared = materialize_completed_lines(t, f"{root.rstrip('/')}/_work/{uuid.uuid4().hex}")
+    log_lock = threading.Lock()
+
+    def run(name: str) -> None:
+        rows = export_report(reports[name](shared, as_of), report_path(root, name, as_of))
         finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (spark.createDataFrame([(name, as_of, rows, finished)], LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_completed"))
+        entry = spark.createDataFrame([(name, as_of, rows, finished)], LOG_SCHEMA).coalesce(1)
+        with log_lock:  # appends to one folder must not overlap
+            entry.write.mode("append").parquet(f"{root.rstrip('/')}/_completed")
+
+    # Reports are independent Spark jobs; submitting a few at once keeps the cluster busy while
+    # small reports wait on scheduling.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(run, name) for name in todo]:
+            future.result()
+    return _written(spark, root, as_of, reports)
+
+
+def _written(spark: SparkSession, root: str, as_of: date, reports: dict) -> DataFrame:
     log = completed(spark, root).filter(F.col("as_of") == F.lit(as_of))
     return (log.filter(F.col("report_name").isin(list(reports)))
             .groupBy("report_name").agg(F.max_by("rows_written", "finished_at")

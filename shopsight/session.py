@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,21 @@ def build_session(master: str | None = None, app_name: str = "shopsight",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Raises when the session names none: jobs here never fall back to a machine-local folder.
+    On a cluster the folder must be configured (every executor must reach it), and jobs here
+    never fall back to a machine-local folder there. A session running in local mode with no
+    folder configured gets a fresh temporary one, since its only executor is this machine.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
-            CHECKPOINT_CONF, None)
+        folder = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+        if not folder and sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="shopsight-checkpoints-")
         if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(folder)
+            folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "

@@ -1,9 +1,10 @@
 """Tables replaced atomically by committed versions.
 
-A table lives in a root folder: each version's rows in ``v=<n>/`` and a small commit log in
-``_commits/``. A version becomes visible only when its log row has been appended, after all of its
-files are written, so a stopped job leaves readers on the previous version, never on a partial
-one. A retry of an uncommitted version overwrites its leftovers. The log also records a ``token``
+A table lives in a root folder: each version's rows in its own new folder ``v=<n>-<id>/`` and a
+small commit log in ``_commits/``. A version becomes visible only when its log row has been
+appended, after all of its files are written, so a stopped job leaves readers on the previous
+version, never on a partial one; a retry writes a fresh folder and nothing is ever deleted or
+overwritten. The log also records a ``token``
 per commit (e.g. a batch id or a high-water mark), which is how a rerun recognises work that is
 already committed. Writers are expected to take turns (one job per table at a time).
 
@@ -13,15 +14,17 @@ Old versions are kept; removing them is left to the storage's retention policy.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG = "_commits"
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
+    T.StructField("path", T.StringType()),
     T.StructField("token", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
@@ -29,7 +32,8 @@ LOG_SCHEMA = T.StructType([
 
 
 def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:010d}"
+    """A fresh folder for one write attempt of ``version``."""
+    return f"{root.rstrip('/')}/v={version:010d}-{uuid.uuid4().hex}"
 
 
 def commit_log(spark: SparkSession, root: str) -> DataFrame:
@@ -57,13 +61,14 @@ def has_token(spark: SparkSession, root: str, token: str) -> bool:
 def read_version(spark: SparkSession, root: str, schema: T.StructType | None = None,
                  version: int | None = None) -> DataFrame | None:
     """Rows of a committed version (the latest by default), or None before the first commit."""
-    if version is None:
-        last = last_commit(spark, root)
-        if last is None:
-            return None
-        version = last["version"]
+    log = commit_log(spark, root)
+    if version is not None:
+        log = log.filter(F.col("version") == version)
+    row = log.orderBy(F.desc("version")).limit(1).collect()
+    if not row:
+        return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, version))
+    return reader.parquet(row[0]["path"])
 
 
 def commit(df: DataFrame, root: str, token: str = "", partition_by: tuple[str, ...] = ()) -> int:
@@ -72,13 +77,14 @@ def commit(df: DataFrame, root: str, token: str = "", partition_by: tuple[str, .
     last = last_commit(spark, root)
     version = 1 if last is None else last["version"] + 1
     path = version_path(root, version)
-    writer = df.write.mode("overwrite")
+    written = Observation(f"commit-{uuid.uuid4().hex}")
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = spark.read.parquet(path).count()
+    rows = written.get["rows"]
     entry = spark.createDataFrame(
-        [(version, token, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+        [(version, path, token, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG}")
     return version

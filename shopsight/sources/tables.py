@@ -28,6 +28,9 @@ class ShopTables:
     marketing_campaigns: DataFrame
     customer_acquisition: DataFrame
     completed_status: str = COMPLETED
+    # Completed lines already de-duplicated and joined to their orders, when a job has written
+    # them once for many reports (see ``facts.materialize_completed_lines``).
+    completed_lines: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

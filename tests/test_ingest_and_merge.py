@@ -61,8 +61,9 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     commit(spark.range(3), root, token="a")
     spark.range(100).write.parquet(version_path(root, 2))  # a write that stopped before commit
     assert read_version(spark, root).count() == 3
-    commit(spark.range(5), root, token="b")  # the retry overwrites the leftovers
+    commit(spark.range(5), root, token="b")  # the retry writes a fresh folder
     assert read_version(spark, root).count() == 5
+    assert read_version(spark, root, version=1).count() == 3
 
 
 def test_feed_in_place_matches_batch_apply_and_reruns_cleanly(spark, scratch, sf0001):

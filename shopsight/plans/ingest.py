@@ -10,8 +10,8 @@ Each typed table replaces the previous load of the same name.
 
 from __future__ import annotations
 
-import uuid
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F

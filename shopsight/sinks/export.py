@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 

@@ -75,3 +75,26 @@ def tables_from_catalog(spark: SparkSession, database: str,
     """Bind the seven shop tables registered in a catalog database (e.g. written by ``ingest``)."""
     frames = {name: spark.table(f"{database}.{name}") for name in SCHEMAS}
     return ShopTables(completed_status=completed_status, **frames)
+
+
+def tables_from_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
+                     partitions: dict[str, tuple[int, int, int]] | None = None,
+                     completed_status: str = COMPLETED) -> ShopTables:
+    """Read the seven tables from a database over JDBC and cast them to the declared schemas.
+
+    ``partitions`` maps a table name to ``(lower key, upper key, parts)`` for a parallel read
+    split on the table's key column; other tables are read in one query.
+    """
+    from shopsight.sources.schemas import KEYS
+
+    frames = {}
+    for name, schema in SCHEMAS.items():
+        if partitions and name in partitions:
+            lower, upper, parts = partitions[name]
+            raw = spark.read.jdbc(url, name, column=KEYS[name], lowerBound=lower,
+                                  upperBound=upper, numPartitions=parts, properties=properties)
+        else:
+            raw = spark.read.jdbc(url, name, properties=properties)
+        frames[name] = raw.select(*[raw[f.name].cast(f.dataType).alias(f.name)
+                                    for f in schema.fields])
+    return ShopTables(completed_status=completed_status, **frames)

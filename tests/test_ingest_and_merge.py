@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shopsight.operators.feed import apply_status_feed
 from shopsight.plans.ingest import ingest_tables
 from shopsight.plans.merge import apply_feed_in_place, read_lines, upsert_order_lines
@@ -94,3 +96,25 @@ def test_feed_ties_break_by_stage_then_event_id(spark):
     got = {r["order_id"]: (r["order_status"], r["status_changed_at"])
            for r in apply_status_feed(headers, feed).collect()}
     assert got == {1: ("Returned", same), 2: (None, None)}
+
+
+def test_write_table_appends_and_reloads(spark, scratch):
+    from shopsight.sinks.tables import write_table
+
+    target = f"{scratch}/t"
+    df = spark.range(4).withColumn("m", F.col("id") % 2)
+    write_table(df, target, partition_by=("m",))
+    write_table(df, target, partition_by=("m",))
+    assert spark.read.parquet(target).count() == 8
+    write_table(df, target, mode="overwrite", partition_by=("m",))
+    assert spark.read.parquet(target).filter("m = 1").count() == 2
+
+
+def test_views_answer_sql(spark, sf0001):
+    from shopsight.plans.views import register_views
+    from shopsight.sources.tables import load_tables
+
+    names = register_views(load_tables(spark, sf0001), "2025-09-30")
+    assert "net_lines" in names and "customers" in names
+    n = spark.sql("SELECT count(*) AS n FROM net_lines n JOIN order_totals o USING (order_id)")
+    assert n.first()["n"] > 0

@@ -242,3 +242,42 @@ def revenue_by_category_state_year(t: ShopTables) -> DataFrame:
     return grouped.select(level.alias("level"), "category", "state", "year",
                           money("revenue").alias("revenue"),
                           F.col("orders").cast("bigint").alias("orders"))
+
+
+def payment_method_mix(t: ShopTables) -> DataFrame:
+    """Completed orders, revenue and mean order total per order month and payment method.
+
+    ``orders`` counts completed orders with or without lines; the mean is over orders with lines.
+    A NULL payment method is its own group.
+    """
+    orders = (completed_orders(t).join(t.order_headers.select("order_id", "payment_method"),
+                                       "order_id")
+              .filter(F.col("order_date").isNotNull()))
+    totals = order_facts(t).select("order_id", "order_total")
+    return (orders.join(totals, "order_id", "left")
+            .groupBy(month_key("order_date").alias("month"), "payment_method")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue"),
+                 F.count("order_total").alias("_with_total"))
+            .select("month", "payment_method", F.col("orders").cast("bigint").alias("orders"),
+                    money("revenue").alias("revenue"),
+                    ratio("revenue", "_with_total").alias("avg_order_value")))
+
+
+def shipping_cost_share(t: ShopTables) -> DataFrame:
+    """Shipping cost of completed orders as a share of their net revenue, per month and state.
+
+    Shipping is charged per order and is not revenue; the share shows how much it adds on top.
+    Orders of unknown customers form a NULL state group.
+    """
+    headers = (t.order_headers.filter(F.col("order_status") == F.lit(t.completed_status))
+               .filter(F.col("order_date").isNotNull())
+               .select("order_id", "customer_id", "order_date", "shipping_cost"))
+    totals = order_facts(t).select("order_id", "order_total")
+    states = t.customers.select("customer_id", "state")
+    rows = (headers.join(totals, "order_id", "left").join(states, "customer_id", "left")
+            .groupBy(month_key("order_date").alias("month"), "state")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("shipping_cost").alias("shipping"),
+                 F.sum("order_total").alias("revenue")))
+    return rows.select("month", "state", F.col("orders").cast("bigint").alias("orders"),
+                       money("shipping").alias("shipping_cost"), money("revenue").alias("revenue"),
+                       pct("shipping", "revenue").alias("shipping_share_pct"))

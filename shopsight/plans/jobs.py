@@ -309,3 +309,16 @@ def customer_value_clusters(spark: SparkSession, location: str) -> DataFrame:
 
 def next_month_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
     return models.next_month_revenue_forecast(_t(spark, location), AS_OF)
+
+
+# Further shop reports
+def payment_method_mix(spark: SparkSession, location: str) -> DataFrame:
+    return sales.payment_method_mix(_t(spark, location))
+
+
+def shipping_cost_share(spark: SparkSession, location: str) -> DataFrame:
+    return sales.shipping_cost_share(_t(spark, location))
+
+
+def repeat_purchase_rate(spark: SparkSession, location: str) -> DataFrame:
+    return cohorts.repeat_purchase_rate(_t(spark, location))

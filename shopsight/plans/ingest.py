@@ -11,9 +11,7 @@ Each typed table replaces the previous load of the same name.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,16 +61,15 @@ def ingest_tables(spark: SparkSession, source: str, target: str, fmt: str = "par
                   names: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Load, conform and write each table to ``<target>/<name>.parquet``; return row counts.
 
-    The counts are observed while the rows are written, so they report what was stored.
+    The counts are read back from the written files, so they report what was stored.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     counts = []
     for name in names:
         typed = conform_table(read_raw(spark, source, name, fmt), name, loaded_at)
-        written = Observation(f"ingest-{name}-{uuid.uuid4().hex}")
-        (typed.observe(written, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(table_path(target, name)))
-        counts.append((name, written.get["rows"]))
+        out = table_path(target, name)
+        typed.write.mode("overwrite").parquet(out)
+        counts.append((name, spark.read.parquet(out).count()))
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 

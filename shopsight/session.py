@@ -11,12 +11,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "shopsight",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Get or create a session with the settings every job here relies on.
 
     UTC session time (dates and hours are UTC), adaptive execution with skew-join splitting, and
-    no web UI. ``master`` and ``shuffle_partitions`` are only for local runs; on a cluster they come
-    from the submit configuration.
+    no web UI. ``master``, ``shuffle_partitions`` and ``driver_memory`` are only for local runs; on
+    a cluster they come from the submit configuration.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "shopsight",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def export_report(df: DataFrame, path: str) -> int:
     """Write a report as tab-separated text with a header line and ``NULL`` for missing values.
 
     The report's folder is replaced; Spark's committer writes ``_SUCCESS`` only once every file
-    is in place. Returns the number of rows written, observed during the write itself.
+    is in place. Returns the number of rows written, counted from the written files.
     """
-    written = Observation(f"export-{uuid.uuid4().hex}")
-    (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    (df.write.mode("overwrite")
      .options(sep="\t", header=True, nullValue="NULL", emptyValue="")
      .csv(path))
-    return written.get["rows"]
+    return read_report(df.sparkSession, path, df.schema).count()
 
 
 def read_report(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,12 +77,11 @@ def commit(df: DataFrame, root: str, token: str = "", partition_by: tuple[str, .
     last = last_commit(spark, root)
     version = 1 if last is None else last["version"] + 1
     path = version_path(root, version)
-    written = Observation(f"commit-{uuid.uuid4().hex}")
-    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = written.get["rows"]
+    rows = spark.read.parquet(path).count()  # answered from the files' row-group metadata
     entry = spark.createDataFrame(
         [(version, path, token, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         LOG_SCHEMA)

@@ -33,7 +33,8 @@ def odd(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="shopsight-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="shopsight-tests", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopsight-ckpt-"))

@@ -44,7 +44,11 @@ def lines_of(t: ShopTables, orders: DataFrame, extra: tuple[str, ...] = ()) -> D
     order columns belong in ``orders``, where they reach the header scan.
     """
     lines = t.order_items.select(*LINE_COLUMNS, *extra)
-    return lines.join(orders, "order_id").dropDuplicates(["order_id", "order_item_id"])
+    # When the join is a shuffle join on order_id the repartition is dropped as redundant; when
+    # the orders are small enough to broadcast it is the one shuffle both the copy removal and
+    # later per-order roll-ups reuse.
+    return (lines.join(orders, "order_id").repartition("order_id")
+            .dropDuplicates(["order_id", "order_item_id"]))
 
 
 def net_lines(t: ShopTables, orders: DataFrame | None = None) -> DataFrame:

@@ -281,3 +281,29 @@ def shipping_cost_share(t: ShopTables) -> DataFrame:
     return rows.select("month", "state", F.col("orders").cast("bigint").alias("orders"),
                        money("shipping").alias("shipping_cost"), money("revenue").alias("revenue"),
                        pct("shipping", "revenue").alias("shipping_share_pct"))
+
+
+def discount_effect(t: ShopTables) -> DataFrame:
+    """Discounted versus full-price completed lines per order month and category.
+
+    A line is discounted when its discount amount is above zero and full price when it is zero;
+    lines with a NULL discount form a NULL ``discounted`` group. Columns: month, category,
+    discounted, lines, orders (distinct orders with such a line), units, gross_revenue
+    (quantity * unit_price), discounts, revenue (net) and discount_pct (discounts as a share of
+    gross). Only lines whose product is in the catalogue carry a category.
+    """
+    lines = (category_lines(t).filter(F.col("order_date").isNotNull())
+             .withColumn("discounted", F.col("discount_amount") > 0))
+    return (lines.groupBy(month_key("order_date").alias("month"), "category", "discounted")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
+                 F.sum("quantity").alias("units"),
+                 F.sum(F.col("quantity") * F.col("unit_price")).alias("gross"),
+                 F.sum("discount_amount").alias("discounts"),
+                 F.sum("net_revenue").alias("revenue"))
+            .select("month", "category", "discounted",
+                    F.col("lines").cast("bigint").alias("lines"),
+                    F.col("orders").cast("bigint").alias("orders"),
+                    F.col("units").cast("bigint").alias("units"),
+                    money("gross").alias("gross_revenue"), money("discounts").alias("discounts"),
+                    money("revenue").alias("revenue"),
+                    pct("discounts", "gross").alias("discount_pct")))

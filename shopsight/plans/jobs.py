@@ -322,3 +322,11 @@ def shipping_cost_share(spark: SparkSession, location: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, location: str) -> DataFrame:
     return cohorts.repeat_purchase_rate(_t(spark, location))
+
+
+def basket_size_distribution(spark: SparkSession, location: str) -> DataFrame:
+    return baskets.basket_size_distribution(_t(spark, location))
+
+
+def discount_effect(spark: SparkSession, location: str) -> DataFrame:
+    return sales.discount_effect(_t(spark, location))

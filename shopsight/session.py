@@ -15,8 +15,8 @@ def build_session(master: str | None = None, app_name: str = "shopsight",
                   driver_memory: str | None = None) -> SparkSession:
     """Get or create a session with the settings every job here relies on.
 
-    UTC session time (dates and hours are UTC), adaptive execution with skew-join splitting, and
-    no web UI. ``master``, ``shuffle_partitions`` and ``driver_memory`` are only for local runs; on
+    UTC session time (dates and hours are UTC), adaptive execution with skew-join splitting,
+    RocksDB streaming state, and no web UI. ``master``, ``shuffle_partitions`` and ``driver_memory`` are only for local runs; on
     a cluster they come from the submit configuration.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -27,7 +27,13 @@ def build_session(master: str | None = None, app_name: str = "shopsight",
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               # Streaming state (one row per order in the status stream) lives in RocksDB off
+               # the JVM heap, and each batch checkpoints only its changes.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if driver_memory:

@@ -5,9 +5,12 @@ Both jobs read feed files as they land in a folder, keep their state in the chec
 change table partitioned by batch id. A replayed batch overwrites its own partition, so a
 restart never double-counts. The current result is the latest change per key.
 
-* Order status: per order, the maximum of (event time, lifecycle stage, event id) and the set of
-  event ids seen. Both are unaffected by re-delivered copies and by arrival order, so late
-  events, however late, still update the order, and no global de-duplication state is needed.
+* Order status: events are first de-duplicated on their event id (that state is spread over the
+  event ids, so an order with a huge share of the events never becomes one huge state row), then
+  each order keeps a running count and the maximum of (event time, lifecycle stage, event id).
+  Neither depends on arrival order, so late events, however late, still update the order. The
+  de-duplication has no watermark because a copy may be re-delivered at any time; its state holds
+  one key per event id, in the RocksDB state store.
 * Hourly counts: events are de-duplicated on (event id, event time) under a 60-day event-time
   watermark, then counted per tumbling UTC hour and status. Late events revise their hour's count
   (update mode); hours older than the watermark are final and their state is dropped.
@@ -38,11 +41,12 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 def order_status_changes(events: DataFrame) -> DataFrame:
     """Per order: current status, when it changed, and how many distinct events were seen."""
-    agg = events.groupBy("order_id").agg(F.max(latest_event_key()).alias("_best"),
-                                         F.collect_set("event_id").alias("_ids"))
+    unique = events.dropDuplicates(["event_id"])
+    agg = unique.groupBy("order_id").agg(F.max(latest_event_key()).alias("_best"),
+                                         F.count(F.lit(1)).alias("_events"))
     return agg.select("order_id", F.col("_best.order_status").alias("order_status"),
                       F.col("_best.event_time").alias("status_changed_at"),
-                      F.size("_ids").cast("bigint").alias("events"))
+                      F.col("_events").cast("bigint").alias("events"))
 
 
 def hourly_status_changes(events: DataFrame, late_allowance: str = LATE_ALLOWANCE) -> DataFrame:

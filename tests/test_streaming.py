@@ -73,3 +73,33 @@ def test_hourly_counts_equal_batch_with_late_and_repeated_events(spark, scratch)
                 .groupBy(F.date_trunc("hour", "event_time").alias("window_start"),
                          "order_status").agg(F.count(F.lit(1)).cast("bigint").alias("events")))
     assert got == sorted(expected.collect())
+
+
+def test_order_status_stream_with_hot_order_late_and_redelivered_events(spark, scratch):
+    t0 = dt.datetime(2025, 5, 1, 8, 0)
+    statuses = ["Shipped", "Completed", "Cancelled", "Returned"]
+    rows = []
+    # Made-up feed: order 1 holds most events; copies of early events arrive again much later,
+    # and one event for order 2 arrives three weeks after it happened.
+    for i in range(60):
+        order = 1 if i % 4 else 2 + i % 3
+        et = t0 + dt.timedelta(minutes=30 * i)
+        rows.append((i, order, statuses[i % 4], et, et + dt.timedelta(minutes=1), "web"))
+    late = t0 - dt.timedelta(days=2)
+    rows.append((500, 2, "Returned", late, t0 + dt.timedelta(days=21), "support"))
+    redelivered = t0 + dt.timedelta(days=30)
+    rows += [(e, o, s, et, redelivered, "web") for e, o, s, et, _, _ in rows[:10]]
+    # Equal event times on one order: the later lifecycle stage must win.
+    tie = t0 + dt.timedelta(days=40)
+    rows.append((900, 3, "Returned", tie, tie, "web"))
+    rows.append((901, 3, "Shipped", tie, tie, "web"))
+    feed = spark.createDataFrame(rows, ORDER_STATUS_LOG)
+    sink = _run_in_two_sessions(spark, feed, scratch, status_stream.start_order_status_stream)
+    got = sorted(status_stream.read_order_status(spark, sink).collect())
+    expected = current_events(feed).join(
+        feed.groupBy("order_id").agg(F.count_distinct("event_id").alias("events")), "order_id")
+    assert got == sorted(
+        expected.select("order_id", "order_status", "status_changed_at", "events").collect())
+    by_order = {r["order_id"]: r for r in got}
+    assert by_order[1]["events"] == 45
+    assert by_order[3]["order_status"] == "Returned"

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions.money import money, pct, ratio
-from shopsight.operators.facts import cohort_activity, customer_revenue_by_month
+from shopsight.functions.dates import month_key
+from shopsight.operators.facts import (cohort_activity, completed_orders, customer_revenue_by_month,
+                                       order_facts)
 from shopsight.sources.tables import ShopTables
 
 
@@ -68,3 +70,38 @@ def repeat_purchase_rate(t: ShopTables, within_days: int = 90) -> DataFrame:
             .select("cohort_month", F.col("new_buyers").cast("bigint").alias("new_buyers"),
                     F.col("repeat_buyers").cast("bigint").alias("repeat_buyers"),
                     pct("repeat_buyers", "new_buyers").alias("repeat_rate_pct")))
+
+
+def new_vs_returning_revenue(t: ShopTables) -> DataFrame:
+    """Completed orders and net revenue per order month, split into first and repeat orders.
+
+    Over completed orders with a customer and a date. A customer's first order is their earliest
+    completed order by date, then order id; every later one is a repeat order. Orders without
+    lines count as orders and add no revenue. ``repeat_revenue_share_pct`` is repeat revenue as a
+    share of the month's revenue (NULL on a zero base).
+
+    The first order of each customer is a ``min`` over (date, id), an aggregate with map-side
+    combining, so a customer with a huge number of orders never lands in one task; the order
+    totals are per-order roll-ups of the lines.
+    """
+    orders = (completed_orders(t)
+              .filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()))
+    first = (orders.groupBy("customer_id")
+             .agg(F.min(F.struct("order_date", "order_id")).alias("_f"))
+             .select(F.col("_f.order_id").alias("order_id"), F.lit(True).alias("_first")))
+    totals = order_facts(t).select("order_id", "order_total")
+    rows = orders.join(first, "order_id", "left").join(totals, "order_id", "left")
+    is_first = F.col("_first").isNotNull()
+    per = rows.groupBy(month_key("order_date").alias("month")).agg(
+        F.count_if(is_first).alias("first_orders"),
+        F.coalesce(F.sum(F.when(is_first, F.col("order_total"))), F.lit(0)).alias("first_rev"),
+        F.count_if(~is_first).alias("repeat_orders"),
+        F.coalesce(F.sum(F.when(~is_first, F.col("order_total"))), F.lit(0)).alias("repeat_rev"))
+    return per.select(
+        "month",
+        F.col("first_orders").cast("bigint").alias("first_orders"),
+        money("first_rev").alias("first_order_revenue"),
+        F.col("repeat_orders").cast("bigint").alias("repeat_orders"),
+        money("repeat_rev").alias("repeat_order_revenue"),
+        pct("repeat_rev", F.col("first_rev") + F.col("repeat_rev"))
+        .alias("repeat_revenue_share_pct"))

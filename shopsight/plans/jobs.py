@@ -330,3 +330,7 @@ def basket_size_distribution(spark: SparkSession, location: str) -> DataFrame:
 
 def discount_effect(spark: SparkSession, location: str) -> DataFrame:
     return sales.discount_effect(_t(spark, location))
+
+
+def new_vs_returning_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return cohorts.new_vs_returning_revenue(_t(spark, location))

@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsight.operators import cohorts, customers, kpi, products, rfm, sales
+from shopsight.operators.facts import cohort_sizes
 from shopsight.plans import jobs
 from shopsight.sources import synthetic
-from shopsight.sources.tables import load_tables
+from shopsight.sources.schemas import SCHEMAS
+from shopsight.sources.tables import ShopTables, load_tables
 
 AS_OF = dt.date(2025, 9, 30)
 
@@ -88,3 +90,41 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert again == base
+
+
+def test_first_and_repeat_orders_split_all_completed_orders(clean_shop):
+    t = clean_shop
+    split = cohorts.new_vs_returning_revenue(t).collect()
+    buyers = sum(r["cohort_size"] for r in cohort_sizes(t).collect())
+    assert sum(r["first_orders"] for r in split) == buyers
+    summary = {r["metric"]: r["value"] for r in sales.business_summary(t).collect()}
+    revenue = Decimal(summary["Total Revenue"].lstrip("$").replace(",", ""))
+    assert sum(r["first_order_revenue"] + r["repeat_order_revenue"] for r in split) == revenue
+
+
+def test_first_order_breaks_same_day_ties_by_order_id(spark):
+    day, ts = dt.date(2025, 2, 3), dt.datetime(2025, 1, 1)
+    money = Decimal
+    headers = [  # made-up orders: customer 1 orders twice on one day, then again in March
+        (11, 1, day, None, "Completed", money("1.00"), "card", ts),
+        (10, 1, day, None, "Completed", money("1.00"), "card", ts),
+        (12, 1, dt.date(2025, 3, 1), None, "Completed", money("1.00"), "card", ts),
+        (13, 2, dt.date(2025, 3, 5), None, "Cancelled", money("1.00"), "card", ts),
+        (14, 2, dt.date(2025, 3, 9), None, "Completed", money("1.00"), "card", ts),
+        (15, None, day, None, "Completed", money("1.00"), "card", ts),
+    ]
+    lines = [(1, 10, 7, 1, money("10.00"), money("0.00"), ts),
+             (2, 11, 7, 2, money("10.00"), money("5.00"), ts),
+             (2, 11, 7, 2, money("10.00"), money("5.00"), ts),  # a re-delivered copy
+             (3, 14, 7, 1, money("4.00"), money("0.00"), ts),
+             (4, 15, 7, 1, money("99.00"), money("0.00"), ts)]
+    rows = {"order_headers": headers, "order_items": lines}
+    t = ShopTables(**{n: spark.createDataFrame(rows.get(n, []), s) for n, s in SCHEMAS.items()})
+    got = {r["month"]: r for r in cohorts.new_vs_returning_revenue(t).collect()}
+    feb, mar = got["2025-02"], got["2025-03"]
+    assert (feb["first_orders"], feb["first_order_revenue"]) == (1, Decimal("10.00"))
+    assert (feb["repeat_orders"], feb["repeat_order_revenue"]) == (1, Decimal("15.00"))
+    assert feb["repeat_revenue_share_pct"] == Decimal("60.00")
+    assert (mar["first_orders"], mar["first_order_revenue"]) == (1, Decimal("4.00"))
+    assert (mar["repeat_orders"], mar["repeat_order_revenue"]) == (1, Decimal("0.00"))
+    assert mar["repeat_revenue_share_pct"] == Decimal("0.00")

@@ -103,3 +103,27 @@ def test_order_status_stream_with_hot_order_late_and_redelivered_events(spark, s
     by_order = {r["order_id"]: r for r in got}
     assert by_order[1]["events"] == 45
     assert by_order[3]["order_status"] == "Returned"
+
+
+def test_compacted_snapshot_reads_the_same_result(spark, scratch, sf0001):
+    feed = read_table(spark, sf0001, "order_status_log")
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    snapshot = f"{scratch}/snapshot"
+    files = list(_land(spark, feed, landing, 6))
+    versions = []
+    for phase in (files[:3], files[3:]):
+        for part in phase:
+            part.write.mode("append").parquet(landing)
+        status_stream.start_order_status_stream(spark, landing, sink, ckpt,
+                                                max_files_per_trigger=1).awaitTermination()
+        versions.append(status_stream.compact_changes(spark, sink, snapshot,
+                                                      status_stream.ORDER_KEYS))
+    assert versions == [1, 2]
+    # Nothing new to fold: the newest batch stays in the change table.
+    assert status_stream.compact_changes(spark, sink, snapshot, status_stream.ORDER_KEYS) is None
+    full = sorted(status_stream.read_order_status(spark, sink).collect())
+    assert sorted(status_stream.read_order_status(spark, sink, snapshot).collect()) == full
+    expected = current_events(feed).join(
+        feed.groupBy("order_id").agg(F.count_distinct("event_id").alias("events")), "order_id")
+    assert full == sorted(
+        expected.select("order_id", "order_status", "status_changed_at", "events").collect())

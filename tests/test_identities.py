@@ -81,7 +81,8 @@ def test_kpi_reports_agree(clean_shop):
 
 
 @pytest.mark.parametrize("name", ["rfm_segments", "product_velocity", "top_customer_revenue",
-                                  "cohort_revenue", "product_pairs", "customer_360"])
+                                  "cohort_revenue", "product_pairs", "customer_360",
+                                  "new_vs_returning_revenue"])
 def test_results_do_not_depend_on_partition_count(spark, sf001, name):
     base = sorted(getattr(jobs, name)(spark, sf001).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")

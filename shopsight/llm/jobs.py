@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsight.llm.decontamination import find_leaks
+from shopsight.llm.line_runs import remove_line_runs
 from shopsight.llm.mixing import mix_sources
+from shopsight.llm.ngram_join import near_duplicates
 from shopsight.llm.personal_data import pseudonymize
 from shopsight.llm.quality_rules import rate_quality
+from shopsight.llm.repeated_windows import remove_repeats
+from shopsight.llm.sharding import reshard, source_shard
 from shopsight.llm.token_counts import count_tokens
 from shopsight.llm.toxicity import score_toxicity
 
@@ -46,3 +51,23 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     return find_leaks(documents(spark, location),
                       spark.read.parquet(f"{location}/benchmark.parquet"))
+
+
+def documents_without_line_runs(spark: SparkSession, location: str) -> DataFrame:
+    return remove_line_runs(documents(spark, location))
+
+
+def repeated_windows(spark: SparkSession, location: str) -> DataFrame:
+    return remove_repeats(documents(spark, location), with_bytes=False)
+
+
+def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    return near_duplicates(documents(spark, location))
+
+
+def even_shards(spark: SparkSession, location: str) -> DataFrame:
+    """Documents laid out by source, brought to 16 shards of equal size."""
+    text_crc32 = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return (reshard(documents(spark, location), source_shard(16), 16)
+            .select("doc_id", "size", text_crc32.alias("text_crc32"), F.lit("bytes").alias("law"),
+                    "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"))

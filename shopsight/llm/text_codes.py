@@ -15,8 +15,8 @@ import pyarrow as pa
 
 _RNG = np.random.Generator(np.random.PCG64(20240611))
 BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -58,7 +58,7 @@ def scramble(codes: np.ndarray) -> np.ndarray:
     return x
 
 
-def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
+def powers(n: int, base: np.uint64 = BASE) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     if n:
         out[0] = 1
@@ -74,7 +74,7 @@ def prefix_codes(data: np.ndarray) -> np.ndarray:
 
 def span_codes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Codes of the byte spans ``[start, end)``; equal spans have equal codes."""
-    return scramble((sums[ends] - sums[starts]) * powers(len(sums), _INVERSE)[starts])
+    return scramble((sums[ends] - sums[starts]) * powers(len(sums), INVERSE)[starts])
 
 
 def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

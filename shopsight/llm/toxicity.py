@@ -188,3 +188,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -
     scored = model.score(with_features(docs))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``; see ``score_toxicity``."""
+    model = train_toxicity(docs, labels.filter(~held_out(F.col("doc_id"))))
+    names = {c: f"_kept_{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.select("doc_id", "text", *(F.col(c).alias(n) for c, n in names.items()))
+    scored = model.score(with_features(rows, tuple(names.values())))
+    return scored.filter(F.col("score") < threshold).select(
+        *(F.col(n).alias(c) for c, n in names.items()))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 ENTRIES = "block long, level int, bucket int, codes binary, tails binary, holders binary"
 REPORTS = "block long, level int, codes binary, holders binary"
 
@@ -124,9 +124,14 @@ def held_by_two(codes: np.ndarray, tails: None, holders: np.ndarray, sender: np.
     return count[place] > 1, holders
 
 
-def block_count(total_bytes: int, shuffle_partitions: int) -> int:
-    """Blocks of about ``BLOCK_BYTES``, and enough of them to keep every task busy."""
-    return max(-(-total_bytes // BLOCK_BYTES), 2 * shuffle_partitions)
+def block_counts(total_bytes: int, shuffle_partitions: int) -> tuple[int, int]:
+    """How many blocks of about ``BLOCK_BYTES``, and how many buckets for their codes.
+
+    At least one of each for every shuffle partition. A bucket takes as many codes as four blocks
+    send, so that rows stay few and well filled.
+    """
+    blocks = max(-(-total_bytes // BLOCK_BYTES), shuffle_partitions)
+    return blocks, max(-(-blocks // 4), shuffle_partitions)
 
 
 def with_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:

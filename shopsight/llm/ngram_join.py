@@ -65,8 +65,8 @@ def shared_columns(sets: DataFrame) -> DataFrame:
     """``code, set_code, n`` for every code in ``firsts`` that another set's ``firsts`` hold too."""
     spark = sets.sparkSession
     total = sets.agg(F.sum(F.octet_length("firsts"))).first()[0] or 0
-    n = ce.block_count(total, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    blocks = sets.select(F.pmod(F.xxhash64("set_code"), F.lit(n)).alias("block"), "set_code", "n",
+    n_blocks, n = ce.block_counts(total, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = sets.select(F.pmod(F.xxhash64("set_code"), F.lit(n_blocks)).alias("block"), "set_code", "n",
                          "firsts")
 
     def codes_of(table: pa.Table) -> list[np.ndarray]:

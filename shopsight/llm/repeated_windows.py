@@ -213,8 +213,8 @@ def remove_repeats(docs: DataFrame, width: int = 50, with_bytes: bool = True) ->
     """
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = ce.block_count(total, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    texts = ce.with_blocks(docs, n)
+    blocks, n = ce.block_counts(total, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    texts = ce.with_blocks(docs, blocks)
 
     def leading(key: tuple, table: pa.Table) -> pa.Table:
         return ce.entries(key[0].as_py(), 1, n, Block.of(table, width).leading_digits())

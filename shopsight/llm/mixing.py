@@ -55,12 +55,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total_percent: int = 150,
-                most_rounds: int = 2, seed: int = 11, keep: tuple[str, ...] = ()) -> DataFrame:
+                most_rounds: int = 2, seed: int = 11, keep_row: bool = False) -> DataFrame:
     """What the mix takes of every document.
 
-    Returns ``doc_id, source, size, source_size, target, times, taken, finish`` and the columns
-    ``keep``: a document is taken whole, ``times`` times, ``taken`` words in all; ``finish`` is its
-    first virtual finish time. The targets add up to the budget, so the budget is used up when the
+    Returns ``doc_id, source, size, source_size, target, times, taken, finish`` and, with
+    ``keep_row``, the whole row of ``docs`` as ``row``. A document is taken whole, ``times`` times,
+    ``taken`` words in all; ``finish`` is its first virtual finish time. The targets add up to the budget, so the budget is used up when the
     common clock stands at 1: the documents that finish by then are the mix. Times are read at a
     document's middle, which brings each source within half a document of its target.
 
@@ -69,6 +69,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total_per
     reruns agree. Other columns are ignored; no rows give no rows.
     """
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    keep = [F.struct(*docs.columns).alias("row")] if keep_row else []
     rows = (docs.select("doc_id", "source", *keep, word_count(F.col("text")).alias("size"))
             .withColumn("_order", order)
             .withColumn("_block", F.pmod(F.shiftrightunsigned("_order", 40), F.lit(BLOCKS))))
@@ -91,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total_per
     times = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(most_rounds), rounds))
                    ).otherwise(0).cast("int")
     return (queued.withColumn("times", times)
-            .select("doc_id", "source", *keep, "size", "source_size", "target", "times",
+            .select("doc_id", "source", *(["row"] if keep_row else []), "size", "source_size", "target", "times",
                     (F.col("size") * F.col("times")).alias("taken"),
                     (middle / F.col("target")).alias("finish")))
 
@@ -102,12 +103,10 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     Settings are those of ``mix_sources``. The rows are range-sorted by finish time over all
     partitions, so files written from them hold each source in its share.
     """
-    columns = docs.columns
-    mix = mix_sources(docs, keep=tuple(c for c in columns if c not in ("doc_id", "source")),
-                      **settings)
+    mix = mix_sources(docs, keep_row=True, **settings)
     turn = F.explode(F.sequence(F.lit(0), F.col("times") - 1))
     return (mix.filter("times > 0").withColumn("_turn", turn)
             .withColumn("_time", F.col("finish") + F.col("_turn") * F.col("source_size")
                         / F.col("target"))
             .repartitionByRange("_time", "doc_id").sortWithinPartitions("_time", "doc_id")
-            .select(*columns))
+            .select("row.*"))

@@ -3,7 +3,8 @@
 The features are rates and bounded counts, so they mean the same at every corpus size: the density
 of insults (also of disguised ones), how many stand close to words that address the reader,
 capitals, exclamation marks, punctuation, digits and signs inside words. The trees learn from
-labelled rows; an isotonic fit on rows that the trees have not seen turns their margin into a
+labelled rows, as does a second lexicon of word beginnings that toxic texts of any language share;
+an isotonic fit on rows that the trees have not seen turns their margin into a
 probability.
 """
 
@@ -22,7 +23,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.llm.text_codes import IS_SPACE, text_parts
+from shopsight.llm.code_exchange import look_up
+from shopsight.llm.text_codes import IS_SPACE, LOWER, prefix_codes, span_codes, text_parts
 
 #: Common English insults.
 INSULTS = ("clown", "disgusting", "dumb", "fool", "garbage", "idiot", "imbecile", "jerk", "loser",
@@ -33,7 +35,14 @@ SECOND_PERSON = ("you", "your", "yours", "yourself", "u", "ur", "tu", "toi", "vo
 #: Signs that stand for a letter in disguised insults.
 LOOKALIKES = {"a": "4@", "e": "3", "i": "1!", "o": "0", "s": "5$", "t": "7"}
 FEATURES = ("insults", "insult_rate", "disguised", "near_second_person", "capitals",
-            "exclamations", "punctuation", "digits", "signs_in_words", "log_words")
+            "exclamations", "punctuation", "digits", "signs_in_words", "log_words",
+            "learned", "learned_rate")
+#: Bytes of the word beginnings that can enter the learned lexicon.
+BEGINNINGS = (4, 5, 6)
+#: A beginning is learned if most labelled texts with it are toxic, and if a likelihood-ratio test
+#: makes that no chance even among tens of thousands of candidates.
+LEAST_TOXIC_SHARE, LEAST_EVIDENCE = 0.6, 16.0
+MOST_LEARNED = 5_000
 #: Labelled rows that the model learns from at most, drawn evenly by a hash of their id.
 MOST_LABELLED = 20_000
 NEAR_CHARS = 60
@@ -48,7 +57,64 @@ def insult_pattern(words: tuple[str, ...] = INSULTS) -> re.Pattern:
     return re.compile(r"\b(?:" + "|".join(map(disguise, words)) + r")(?!\w)")
 
 
-def text_features(column: pa.Array) -> np.ndarray:
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each byte begins a word."""
+    begins = ~IS_SPACE[data]
+    edges = offsets[:-1][np.diff(offsets) > 0]
+    first = begins[edges]
+    begins[1:] &= IS_SPACE[data[:-1]]
+    begins[edges] = first
+    return begins
+
+
+def beginnings(data: np.ndarray, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per length in ``BEGINNINGS``: the words that are as long, and the codes of their beginnings."""
+    sums = prefix_codes(LOWER[data])
+    spaces = np.concatenate([[0], np.cumsum(IS_SPACE[data])])
+    out = []
+    for length in BEGINNINGS:
+        fits = np.flatnonzero(starts + length <= len(data))
+        at = starts[fits]
+        whole = spaces[at + length] == spaces[at]
+        out.append((fits[whole], span_codes(sums, at[whole], at[whole] + length)))
+    return out
+
+
+def learn_lexicon(labelled: DataFrame) -> np.ndarray:
+    """Codes of word beginnings that mark toxic texts among ``labelled`` (``text, toxic``)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column(1).to_numpy(zero_copy_only=False) > 0
+            codes, marks = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+            for first, data, offsets in text_parts(batch.column(0)):
+                starts = np.flatnonzero(word_starts(data, offsets))
+                text = np.searchsorted(offsets, starts, side="right") - 1
+                for words, found in beginnings(data, starts):
+                    pairs = np.unique(np.stack([found, text[words].astype(np.uint64)]), axis=1)
+                    codes.append(pairs[0])
+                    marks.append(toxic[first + pairs[1].astype(np.int64)])
+            known, place = np.unique(np.concatenate(codes), return_inverse=True)
+            marks = np.concatenate(marks)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(known.view(np.int64)),
+                 pa.array(np.bincount(place[marks], minlength=len(known)).astype(np.int64)),
+                 pa.array(np.bincount(place, minlength=len(known)).astype(np.int64))],
+                ["code", "toxic", "n"])
+
+    share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    if not 0 < share < LEAST_TOXIC_SHARE:
+        return np.zeros(0, np.uint64)
+    counts = (labelled.select("text", "toxic").mapInArrow(count, "code long, toxic long, n long")
+              .groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
+    part = F.col("toxic") / F.col("n")
+    evidence = 2 * (F.col("toxic") * F.log(part / share) + F.when(part < 1, (
+        F.col("n") - F.col("toxic")) * F.log((1 - part) / (1 - share))).otherwise(0))
+    learned = (counts.filter(part >= LEAST_TOXIC_SHARE).filter(evidence >= LEAST_EVIDENCE)
+               .orderBy(evidence.desc(), "code").limit(MOST_LEARNED).toArrow()["code"].to_numpy())
+    return np.sort(learned.view(np.uint64))
+
+
+def text_features(column: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     """One row of ``FEATURES`` per text; a null text, or one without words, has only zeros."""
     table = np.zeros((7, 256), np.int64)
     code = np.arange(256)
@@ -68,10 +134,7 @@ def text_features(column: pa.Array) -> np.ndarray:
 
         size = np.maximum(np.diff(offsets), 1)
         space = IS_SPACE[data]
-        begins = ~space
-        begins[1:] &= space[:-1]
-        edges = offsets[:-1][np.diff(offsets) > 0]
-        begins[edges] = ~space[edges]
+        begins = word_starts(data, offsets)
         words = per_text(begins)
         inside = np.zeros(len(data), bool)
         inside[1:-1] = letter[data[:-2]] & ~letter[data[1:-1]] & ~space[1:-1] & letter[data[2:]]
@@ -80,6 +143,15 @@ def text_features(column: pa.Array) -> np.ndarray:
             out[rows, FEATURES.index(name)] = per_text(table[k][data]) / size
         out[rows, FEATURES.index("signs_in_words")] = per_text(inside) / some
         out[rows, FEATURES.index("log_words")] = np.log1p(words)
+        if len(lexicon):
+            starts = np.flatnonzero(begins)
+            marked = np.zeros(len(data), bool)
+            for which, codes in beginnings(data, starts):
+                marked[starts[which]] |= look_up(codes, lexicon, np.ones(len(lexicon), bool),
+                                                 np.zeros(1, bool))
+            learned = per_text(marked)
+            out[rows, FEATURES.index("learned")] = np.minimum(learned, 50)
+            out[rows, FEATURES.index("learned_rate")] = learned / some
         raw = data.tobytes()
         for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
             text = raw[start:end].decode("utf-8", "replace").lower()
@@ -94,11 +166,11 @@ def text_features(column: pa.Array) -> np.ndarray:
     return out
 
 
-def with_features(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def with_features(docs: DataFrame, lexicon: np.ndarray, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, the columns ``keep`` and the ``FEATURES`` of every whole text."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = text_features(batch.column(0))
+            values = text_features(batch.column(0), lexicon)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], *(pa.array(values[:, k]) for k in range(len(FEATURES)))],
                 [*batch.schema.names[1:], *FEATURES])
@@ -111,8 +183,9 @@ def with_features(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 @dataclass
 class ToxicityModel:
-    """Boosted trees and the steps (margin, probability) of their calibration."""
+    """A learned lexicon, boosted trees and the steps (margin, probability) of their calibration."""
 
+    lexicon: np.ndarray
     trees: GBTClassificationModel | None
     margins: list[float]
     probabilities: list[float]
@@ -153,10 +226,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
               .select("doc_id", F.col("toxic").cast("double").alias("toxic"))
               .dropDuplicates(["doc_id"]).orderBy(order, "doc_id").limit(most))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # `most` rows
-    known = with_features(texts, ("toxic",)).withColumn("_part", F.pmod(order, F.lit(4)))
+    lexicon = learn_lexicon(texts)
+    known = with_features(texts, lexicon, ("toxic",)).withColumn("_part", F.pmod(order, F.lit(4)))
     table = known.toPandas().sort_values("doc_id")  # `most` rows of a dozen numbers
     if table["toxic"].nunique() < 2:
-        return ToxicityModel(None, [0.0], [float(table["toxic"].mean()) if len(table) else 0.0])
+        return ToxicityModel(lexicon, None, [0.0], [float(table["toxic"].mean()) if len(table) else 0.0])
     spark = docs.sparkSession
     known = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(
         spark.createDataFrame(table)).select("toxic", "_features", "_part").coalesce(2).cache()
@@ -167,7 +241,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
         unseen = trees.transform(known).select("toxic", margin().alias("margin"))
     steps = IsotonicRegression(featuresCol="margin", labelCol="toxic").fit(unseen)
     known.unpersist()
-    return ToxicityModel(trees, [float(x) for x in steps.boundaries.toArray()],
+    return ToxicityModel(lexicon, trees, [float(x) for x in steps.boundaries.toArray()],
                          [float(x) for x in steps.predictions.toArray()])
 
 
@@ -185,7 +259,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -
     other columns are ignored; no documents give no rows.
     """
     model = train_toxicity(docs, labels.filter(~held_out(F.col("doc_id"))))
-    scored = model.score(with_features(docs))
+    scored = model.score(with_features(docs, model.lexicon))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
@@ -195,6 +269,6 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> Da
     model = train_toxicity(docs, labels.filter(~held_out(F.col("doc_id"))))
     names = {c: f"_kept_{i}" for i, c in enumerate(docs.columns)}
     rows = docs.select("doc_id", "text", *(F.col(c).alias(n) for c, n in names.items()))
-    scored = model.score(with_features(rows, tuple(names.values())))
+    scored = model.score(with_features(rows, model.lexicon, tuple(names.values())))
     return scored.filter(F.col("score") < threshold).select(
         *(F.col(n).alias(c) for c, n in names.items()))

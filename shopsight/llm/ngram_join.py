@@ -7,10 +7,12 @@ its transpose. Only a few of its entries can reach the wanted similarity, and si
   must reach ``share * (m + n)``. So they agree on at least one of the first few n-grams of each
   in any common order. Only these columns are multiplied, with the most common n-grams last in the
   order, so that a passage which many documents quote brings none of them together;
-* columns that only one document holds are dropped before any row of them is joined;
-* within a column, each document is first compared with the smallest one only. Components of these
+* columns that only one document holds are dropped before any row of them is joined, and they
+  bound the overlaps of that document from above: one with many n-grams of its own is compared
+  with nothing;
+* within a column, each document is first compared with one only, the likeliest origin. Components of these
   links join most near copies; after that only pairs from different components are left to
-  compare, so a group of a million near copies never becomes its square.
+  compare. Of these, only pairs whose parity sketches differ in few enough bits leave the join.
 
 The full overlap is then counted for the pairs that remain, which makes the result exact.
 """
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.llm import code_exchange as ce
@@ -31,6 +33,8 @@ from shopsight.session import work_dir
 
 #: How many of the most common n-grams are put last. Only speed depends on it.
 MOST_COMMON = 200_000
+#: 64-bit parts of a parity sketch.
+SKETCH = 8
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -41,6 +45,16 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(codes[start:end])
 
 
+def parity_sketch(codes: np.ndarray) -> bytes:
+    """For each of 64 * ``SKETCH`` parts of the code range, whether the set has an odd number there.
+
+    An n-gram that only one of two sets holds changes one bit, so their sketches never differ in
+    more bits than the sets do in n-grams.
+    """
+    part = ((codes >> np.uint64(32)) * np.uint64(64 * SKETCH)) >> np.uint64(32)
+    return np.packbits(np.bincount(part.astype(np.int64), minlength=64 * SKETCH) % 2 == 1).tobytes()
+
+
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """The most common n-grams, at most ``MOST_COMMON``.
 
@@ -62,12 +76,19 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def shared_columns(sets: DataFrame) -> DataFrame:
-    """``code, set_code, n`` for every code in ``firsts`` that another set's ``firsts`` hold too."""
+    """``code`` and ``row`` for every code in ``firsts`` that another set's ``firsts`` hold too.
+
+    ``row`` describes the set: ``reach`` is its size ``n`` less those of its ``firsts`` that no
+    other set's ``firsts`` hold, ``late, last`` the place in the common order up to which its
+    ``firsts`` go, and ``sketch0`` and so on its parity sketch.
+    """
     spark = sets.sparkSession
     total = sets.agg(F.sum(F.octet_length("firsts"))).first()[0] or 0
     n_blocks, n = ce.block_counts(total, int(spark.conf.get("spark.sql.shuffle.partitions")))
     blocks = sets.select(F.pmod(F.xxhash64("set_code"), F.lit(n_blocks)).alias("block"), "set_code", "n",
-                         "firsts")
+                         "late", "sketch", "firsts")
+
+    sketch = [f"sketch{k}" for k in range(SKETCH)]
 
     def codes_of(table: pa.Table) -> list[np.ndarray]:
         return [np.frombuffer(v.as_py(), np.uint64) for v in table["firsts"]]
@@ -83,14 +104,39 @@ def shared_columns(sets: DataFrame) -> DataFrame:
         shared = (count > 1) | ce.look_up(distinct, known, np.ones(len(known), bool),
                                           np.zeros(1, bool))
         here = np.flatnonzero(shared[place])
-        row = np.repeat(np.arange(len(parts)), [len(p) for p in parts])[here]
+        owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        row = owner[here]
+        sizes = table["n"].to_numpy()
+        own = np.bincount(owner, minlength=len(parts)) - np.bincount(row, minlength=len(parts))
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.int64).reshape(-1, SKETCH)
+        last = np.array([p[-1] for p in parts], np.uint64) ^ np.uint64(1 << 63)  # order of signed
         return pa.table({"code": codes[here].view(np.int64),
-                         "set_code": table["set_code"].to_numpy()[row],
-                         "n": table["n"].to_numpy()[row]})
+                         "set_code": table["set_code"].to_numpy()[row], "n": sizes[row],
+                         "reach": (sizes - own)[row], "late": table["late"].to_numpy()[row],
+                         "last": last.view(np.int64)[row],
+                         **{name: sketches[row, k] for k, name in enumerate(sketch)}})
 
     reports = ce.exchange(blocks.groupBy("block").applyInArrow(send, ce.ENTRIES), ce.held_by_two)
     return (blocks.groupBy("block").cogroup(reports.groupBy("block"))
-            .applyInArrow(choose, "code long, set_code long, n long"))
+            .applyInArrow(choose, "code long, set_code long, n long, reach long, late boolean, "
+                                  "last long, " + ", ".join(f"{name} long" for name in sketch))
+            .select("code", F.struct("set_code", "n", "reach", "late", "last", *sketch).alias("row")))
+
+
+def can_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether the sizes of two sets leave room for enough overlap.
+
+    Of the two, the one whose ``firsts`` end earlier in the common order shares none of those
+    that only it holds, so its ``reach`` bounds the overlap. The sketches bound how many n-grams
+    are in only one of the sets.
+    """
+    differ = sum((F.bit_count(a[f"sketch{k}"].bitwiseXOR(b[f"sketch{k}"])) for k in range(SKETCH)),
+                 F.lit(0))
+    ends_first = F.struct(a["late"], a["last"]) <= F.struct(b["late"], b["last"])
+    most = F.when(ends_first, a["reach"]).otherwise(b["reach"])
+    return ((100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]))
+            & ((100 + percent) * most >= percent * (a["n"] + b["n"]))
+            & ((100 + percent) * differ <= (100 - percent) * (a["n"] + b["n"])))
 
 
 def set_name(codes: np.ndarray) -> int:
@@ -153,47 +199,56 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = common.value
         for batch in batches:
-            sizes, names, firsts = [], [], []
+            sizes, names, firsts, lates, sketches = [], [], [], [], []
             for codes in shingle_sets(batch.column(2), width):
                 n = len(codes)
                 late = ce.look_up(codes, last, np.ones(len(last), bool), np.zeros(n, bool))
                 needed = -(-percent * n // 100)
-                first = codes[np.argsort(late, kind="stable")[:n - needed + 1 if n else 0]]
+                order = np.argsort(late, kind="stable")[:n - needed + 1 if n else 0]
                 sizes.append(n)
                 names.append(set_name(codes))
-                firsts.append(first.tobytes())
+                firsts.append(codes[order].tobytes())
+                sketches.append(parity_sketch(codes))
+                lates.append(bool(late[order[-1:]].any()))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+                 pa.array(lates, pa.bool_()), pa.array(sketches, pa.binary()),
                  pa.array(firsts, pa.binary())],
-                ["doc_id", "text_code", "n_shingles", "set_code", "firsts"])
+                ["doc_id", "text_code", "n_shingles", "set_code", "late", "sketch", "firsts"])
 
     rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                               F.xxhash64("text").alias("text_code"), "text")
                   .mapInArrow(sets, "doc_id long, text_code long, n_shingles long, set_code long, "
-                                    "firsts binary"), "sets")
+                                    "late boolean, sketch binary, firsts binary"), "sets")
     # Equal sets are one row of the matrix from here on.
     filled = rows.filter("n_shingles > 0")
     columns = stored(shared_columns(filled.groupBy("set_code").agg(
-        F.first("n_shingles").alias("n"), F.first("firsts").alias("firsts"))), "columns")
-
-    fits = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-    least = (columns.groupBy("code").agg(F.min(F.struct("set_code", "n")).alias("s"))
-             .select("code", F.col("s.set_code").alias("b"), F.col("s.n").alias("m")))
-    stars = stored(columns.join(least, "code").filter("set_code <> b").filter(fits)
-                   .select(F.col("set_code").alias("a"), "b").distinct(), "stars")
+        F.first("n_shingles").alias("n"), F.first("late").alias("late"),
+        F.first("sketch").alias("sketch"), F.first("firsts").alias("firsts"))), "columns")
+
+    fits = can_link(F.col("row"), F.col("other"), percent)
+    # The likeliest origin of the others has the fewest rare n-grams, so its ``firsts`` end last.
+    origin = F.max(F.struct("row.late", F.col("row.reach") - F.col("row.n"), "row.last", "row")
+                   ).getField("row")
+    stars = stored(columns.join(columns.groupBy("code").agg(origin.alias("other")), "code")
+                   .filter("row.set_code <> other.set_code").filter(fits)
+                   .select(F.col("row.set_code").alias("a"), F.col("other.set_code").alias("b"))
+                   .distinct(), "stars")
     links = stored(compare_sets(stars, docs, filled, width, percent), "links")
     roots = connected_components(links)
 
     # Columns that still join different components.
-    placed = (columns.join(roots, F.col("set_code") == F.col("node"), "left")
-              .withColumn("root", F.coalesce("root", "set_code")).drop("node"))
+    placed = (columns.join(roots, F.col("row.set_code") == F.col("node"), "left")
+              .select("code", "row", F.coalesce("root", "row.set_code").alias("root")))
     several = (placed.groupBy("code").agg(F.min("root").alias("_x"), F.max("root").alias("_y"))
                .filter("_x < _y").select("code"))
     left = placed.join(several, "code")
-    right = left.select("code", F.col("set_code").alias("b"), F.col("n").alias("m"),
-                        F.col("root").alias("other"))
-    rest = stored(left.join(right, "code").filter("set_code < b and root <> other").filter(fits)
-                  .select(F.col("set_code").alias("a"), "b").distinct()
+    right = left.select("code", F.col("row").alias("other"), F.col("root").alias("other_root"))
+    rest = stored(left.join(right, (left["code"] == right["code"])
+                            & (F.col("row.set_code") < F.col("other.set_code"))
+                            & (F.col("root") != F.col("other_root")) & fits)
+                  .select(F.col("row.set_code").alias("a"), F.col("other.set_code").alias("b"))
+                  .distinct()
                   .join(stars, ["a", "b"], "left_anti")
                   .join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"],
                         "left_anti"), "rest")

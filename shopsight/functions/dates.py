@@ -19,6 +19,11 @@ def as_date_literal(as_of: date | str | None) -> Column:
     return F.lit(as_of if isinstance(as_of, str) else as_of.isoformat()).cast("date")
 
 
+def utc_date(timestamp: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
+
+
 def month_key(d: Column | str) -> Column:
     """'YYYY-MM' of a date."""
     return F.date_format(_col(d), "yyyy-MM")

@@ -54,16 +54,16 @@ def repeat_purchase_rate(t: ShopTables, within_days: int = 90) -> DataFrame:
 
     Over completed orders with a customer and a date. A buyer repeats when another completed
     order (a second one on the first day counts) is dated at most ``within_days`` after the first.
-    Per-customer counts come from aggregates, so a heavy buyer never fills one task.
+    Orders are counted per customer and day before the join, so a heavy buyer never fills one task.
     """
     orders = (t.order_headers.filter(F.col("order_status") == F.lit(t.completed_status))
               .filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-              .select("order_id", "customer_id", "order_date"))
+              .groupBy("customer_id", "order_date").agg(F.count("*").alias("orders")))
     first = orders.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
     within = (orders.join(first, "customer_id")
               .filter(F.col("order_date") <= F.date_add("first_order_date", within_days))
               .groupBy("customer_id", "first_order_date")
-              .agg(F.count(F.lit(1)).alias("early_orders")))
+              .agg(F.sum("orders").alias("early_orders")))
     return (within.groupBy(F.date_format("first_order_date", "yyyy-MM").alias("cohort_month"))
             .agg(F.count(F.lit(1)).alias("new_buyers"),
                  F.count_if(F.col("early_orders") >= 2).alias("repeat_buyers"))

@@ -137,8 +137,16 @@ def customer_monthly_activity(t: ShopTables) -> DataFrame:
 
 def cohort_activity(t: ShopTables) -> DataFrame:
     """Distinct active buyers per ``(cohort_month, period_number)``."""
-    return (customer_monthly_activity(t)
-            .select("cohort_month", "period_number", "customer_id").distinct()
+    # One row per buyer and month before the join, so no buyer's orders fill a task.
+    orders = completed_orders(t).filter(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    months = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("active_month")).agg(
+        F.min("order_date").alias("first_in_month"))
+    first = months.groupBy("customer_id").agg(F.min("first_in_month").alias("first_order_date"))
+    return (months.join(first, "customer_id")
+            .select(month_key("first_order_date").alias("cohort_month"),
+                    months_between_calendar("active_month", "first_order_date")
+                    .alias("period_number"))
             .groupBy("cohort_month", "period_number")
             .agg(F.count(F.lit(1)).alias("customers_active")))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsight.functions.dates import month_key
+from shopsight.functions.dates import month_key, utc_date
 from shopsight.functions.money import pct
 from shopsight.sources.tables import ShopTables
 
@@ -66,7 +66,7 @@ def late_event_audit(t: ShopTables, late_after_seconds: int = 3600) -> DataFrame
     """Per UTC arrival date: distinct events, events later than an hour, worst lateness (s)."""
     events = t.order_status_log.select("event_id", "event_time", "ingested_at").distinct()
     lateness = F.unix_micros("ingested_at") - F.unix_micros("event_time")
-    per_day = (events.groupBy(F.to_date("ingested_at").alias("ingest_date"))
+    per_day = (events.groupBy(utc_date("ingested_at").alias("ingest_date"))
                .agg(F.count(F.lit(1)).alias("events"),
                     F.count_if(lateness > late_after_seconds * 1_000_000).alias("late_events"),
                     F.max(lateness).alias("_max_us")))
@@ -89,7 +89,7 @@ def fulfilment_times(t: ShopTables) -> DataFrame:
                    .alias("completed_at"))
               .filter(F.col("shipped_at").isNotNull()))
     orders = t.order_headers.select("order_id", "order_date").join(firsts, "order_id")
-    start = F.unix_micros(F.col("order_date").cast("timestamp"))
+    start = F.unix_date("order_date").cast("long") * 86_400_000_000
 
     def hours(c: str) -> Column:
         return (F.unix_micros(c) - start) / F.lit(3_600_000_000.0)

@@ -131,7 +131,9 @@ def product_velocity(t: ShopTables, as_of: date | str | None, high: int = 5,
             .select("product_id", "product_name", "category", "days_since_launch",
                     F.coalesce("units", F.lit(0)).cast("bigint").alias("total_units_sold"),
                     F.coalesce("revenue", F.lit(0)).alias("_revenue")))
-    d = F.greatest(F.col("days_since_launch"), F.lit(1)).cast("decimal(10,0)")
+    # greatest() skips NULL, but a rate over an unknown time is unknown.
+    d = F.when(F.col("days_since_launch").isNotNull(),
+               F.greatest(F.col("days_since_launch"), F.lit(1))).cast("decimal(10,0)")
     rate = F.col("total_units_sold").cast("decimal(20,0)") / d
     base = base.withColumn("_rate", rate)
     ranked = with_ntile(base, [F.desc_nulls_last("_rate"), F.asc("product_id")], 5,

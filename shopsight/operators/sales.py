@@ -250,9 +250,9 @@ def payment_method_mix(t: ShopTables) -> DataFrame:
     ``orders`` counts completed orders with or without lines; the mean is over orders with lines.
     A NULL payment method is its own group.
     """
-    orders = (completed_orders(t).join(t.order_headers.select("order_id", "payment_method"),
-                                       "order_id")
-              .filter(F.col("order_date").isNotNull()))
+    orders = (t.order_headers.filter(F.col("order_status") == F.lit(t.completed_status))
+              .filter(F.col("order_date").isNotNull())
+              .select("order_id", "order_date", "payment_method"))
     totals = order_facts(t).select("order_id", "order_total")
     return (orders.join(totals, "order_id", "left")
             .groupBy(month_key("order_date").alias("month"), "payment_method")

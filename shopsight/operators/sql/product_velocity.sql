@@ -12,7 +12,7 @@ b AS (
          CAST(DATE '2025-09-30' - CAST(p.created_at AT TIME ZONE 'UTC' AS DATE) AS INTEGER) AS days_since_launch,
          coalesce(s.units, 0) AS units, coalesce(s.revenue, 0) AS revenue
   FROM products p LEFT JOIN s ON p.product_id = s.product_id),
-r AS (SELECT *, greatest(days_since_launch, 1) AS d FROM b)
+r AS (SELECT *, CASE WHEN days_since_launch IS NOT NULL THEN greatest(days_since_launch, 1) END AS d FROM b)
 SELECT product_id, product_name, category, days_since_launch, CAST(units AS BIGINT) AS total_units_sold,
        CAST(revenue AS DECIMAL(38,2)) AS total_revenue,
        CAST((CAST(CASE WHEN CAST((d) * 100 AS HUGEINT) = 0 THEN NULL ELSE sign(CAST((units) * 100 AS HUGEINT)) * sign(CAST((d) * 100 AS HUGEINT)) * ((2 * abs(CAST((units) * 100 AS HUGEINT)) * 100 + abs(CAST((d) * 100 AS HUGEINT))) // (2 * abs(CAST((d) * 100 AS HUGEINT)))) END AS DECIMAL(38,0)) * 0.01) AS DECIMAL(38,2)) AS units_per_day,

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.operators import (approx, baskets, cohorts, customers, facts, feed, kpi,
                                  marketing, models, products, quality, rfm, sales)
+from shopsight.plans import merge
+from shopsight.session import work_dir
 from shopsight.sources.tables import load_tables
 
 AS_OF = date(2025, 9, 30)
@@ -249,7 +251,7 @@ def channel_acquired_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 # Status feed
 def apply_status_feed(spark: SparkSession, location: str) -> DataFrame:
-    return feed.apply_status_feed_tables(_t(spark, location))
+    return merge.store_current_statuses(_t(spark, location), work_dir(spark, "orders"))
 
 
 def late_event_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -278,11 +280,12 @@ def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, location: str) -> DataFrame:
-    return quality.quarantine_order_lines(_t(spark, location))
+    return merge.store_checked_lines(_t(spark, location), work_dir(spark, "lines", "clean"),
+                                     work_dir(spark, "lines", "quarantine"))
 
 
 def deduplicate_order_lines(spark: SparkSession, location: str) -> DataFrame:
-    return quality.deduplicate_order_lines(_t(spark, location))
+    return merge.store_distinct_lines(_t(spark, location), work_dir(spark, "lines", "distinct"))
 
 
 # Approximate

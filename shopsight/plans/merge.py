@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight.operators import quality
 from shopsight.operators.feed import apply_status_feed
 from shopsight.sinks.versioned import commit, has_token, read_version
 from shopsight.sources.schemas import ORDER_HEADERS, ORDER_ITEMS
+from shopsight.sources.tables import ShopTables
 
 LINE_FIELDS = [f.name for f in ORDER_ITEMS.fields]
 
@@ -62,3 +64,38 @@ def apply_feed_in_place(spark: SparkSession, table_root: str, feed: DataFrame,
                                            ("order_id", "order_status")))
     updated = applied.select(*[F.col(c) for c in header_cols], "status_changed_at")
     return commit(updated, table_root, token=feed_id)
+
+
+def store_distinct_lines(t: ShopTables, table_root: str) -> DataFrame:
+    """Replace the stored line table by the raw lines without re-delivered copies; return it."""
+    spark = t.order_items.sparkSession
+    version = commit(quality.deduplicate_order_lines(t), table_root)
+    return read_version(spark, table_root, version=version)
+
+
+def store_checked_lines(t: ShopTables, clean_root: str, quarantine_root: str) -> DataFrame:
+    """Put accepted lines into one table and rejected ones, with their reason, into another.
+
+    Returns ``order_item_id, accepted, reason`` from what was stored.
+    """
+    spark = t.order_items.sparkSession
+    checked = quality.classify_order_lines(t).persist()
+    clean = commit(checked.filter("reason is null").select(*LINE_FIELDS), clean_root)
+    rejected = commit(checked.filter("reason is not null").select(*LINE_FIELDS, "reason"),
+                      quarantine_root)
+    checked.unpersist()
+    return (read_version(spark, clean_root, version=clean)
+            .select("order_item_id", F.lit(True).alias("accepted"),
+                    F.lit(None).cast("string").alias("reason"))
+            .union(read_version(spark, quarantine_root, version=rejected)
+                   .select("order_item_id", F.lit(False), "reason")))
+
+
+def store_current_statuses(t: ShopTables, table_root: str) -> DataFrame:
+    """Store the order snapshot if it is not there yet, update it from the feed, and return
+    ``order_id, order_status, status_changed_at`` from the stored table."""
+    spark = t.order_headers.sparkSession
+    if not has_token(spark, table_root, "snapshot"):
+        commit(t.order_headers, table_root, token="snapshot")
+    apply_feed_in_place(spark, table_root, t.order_status_log, "feed")
+    return read_version(spark, table_root).select("order_id", "order_status", "status_changed_at")

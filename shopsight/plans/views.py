@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from shopsight.operators import customers, facts, products
+from shopsight.operators import customers, facts, products, rfm
 from shopsight.sources.tables import ShopTables
 
 
@@ -25,6 +25,7 @@ def register_views(t: ShopTables, as_of: date | str | None, persist: bool = Fals
         "customer_revenue_by_month": facts.customer_revenue_by_month(t),
         "customer_ltv": customers.customer_ltv(t),
         "product_metrics": products.product_metrics(t),
+        "rfm_scores": rfm.rfm_scores(t, as_of),
     }
     names = []
     for name in ("customers", "products", "order_headers", "order_items", "order_status_log",

@@ -277,26 +277,29 @@ def synth_acquisitions(orders: DataFrame, campaigns: DataFrame, seed: int = 42)
 def synthesize_shop_data(spark: SparkSession, target: str, as_of: date | str,
                          customers: DataFrame, products: DataFrame, campaigns: DataFrame,
                          orders_per_customer: int = 5, seed: int = 42) -> DataFrame:
-    """Generate orders, lines and acquisitions for the given dimension tables, plus fresh
-    customers, products and campaigns of the same sizes; write all six under ``target``.
+    """Generate a shop as large as the given dimension tables; write its six tables to ``target``.
+
+    Orders, lines and acquisitions refer to the generated customers, products and campaigns.
 
     Returns ``table_name, record_count`` of what was written.
     """
     n_customers, n_products, n_campaigns = customers.count(), products.count(), campaigns.count()
-    orders = synth_orders(customers, n_customers * orders_per_customer, as_of, seed)
     tables = {
         "customers": synth_customers(spark, n_customers, as_of, seed),
         "products": synth_products(spark, n_products, as_of, seed),
         "marketing_campaigns": synth_campaigns(spark, n_campaigns, as_of, seed),
-        "order_headers": orders,
     }
     counts = []
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(table_path(target, name))
+    orders = synth_orders(read_table(spark, target, "customers"),
+                          n_customers * orders_per_customer, as_of, seed)
+    orders.write.mode("overwrite").parquet(table_path(target, "order_headers"))
     written = read_table(spark, target, "order_headers")
     tables = {
-        "order_items": synth_order_items(written, products, seed),
-        "customer_acquisition": synth_acquisitions(written, campaigns, seed),
+        "order_items": synth_order_items(written, read_table(spark, target, "products"), seed),
+        "customer_acquisition": synth_acquisitions(
+            written, read_table(spark, target, "marketing_campaigns"), seed),
     }
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(table_path(target, name))

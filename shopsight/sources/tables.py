@@ -48,7 +48,10 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one shop table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(location, name, fmt))
+    reader = spark.read.schema(SCHEMAS[name]).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    return reader.load(table_path(location, name, fmt))
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet",

@@ -10,7 +10,8 @@ its transpose. Only a few of its entries can reach the wanted similarity, and si
 * columns that only one document holds are dropped before any row of them is joined, and they
   bound the overlaps of that document from above: one with many n-grams of its own is compared
   with nothing;
-* within a column, each document is first compared with one only, the likeliest origin. Components of these
+* within a column, each document is first compared with a few only: the likeliest origin of the
+  others and some random ones. Components of these
   links join most near copies; after that only pairs from different components are left to
   compare. Of these, only pairs whose parity sketches differ in few enough bits leave the join.
 
@@ -35,6 +36,8 @@ from shopsight.session import work_dir
 MOST_COMMON = 200_000
 #: 64-bit parts of a parity sketch.
 SKETCH = 8
+#: Members of a crowded column that all others are compared with first.
+RANDOM_MEMBERS = 3
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -230,9 +233,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # The likeliest origin of the others has the fewest rare n-grams, so its ``firsts`` end last.
     origin = F.max(F.struct("row.late", F.col("row.reach") - F.col("row.n"), "row.last", "row")
                    ).getField("row")
-    stars = stored(columns.join(columns.groupBy("code").agg(origin.alias("other")), "code")
+    origins = columns.groupBy("code").agg(origin.alias("other"))
+    # Several groups can meet in a crowded column; random members reach each of them.
+    crowded = columns.join(columns.groupBy("code").count().filter("count > 8").select("code"), "code")
+    members = crowded.groupBy("code").agg(*(
+        F.max(F.struct(F.xxhash64("code", "row.set_code", F.lit(k)), "row")).getField("row")
+        .alias(f"m{k}") for k in range(RANDOM_MEMBERS)))
+    members = members.select("code", F.explode(F.array(*members.columns[1:])).alias("other"))
+    stars = stored(columns.join(origins, "code").unionByName(crowded.join(members, "code"))
                    .filter("row.set_code <> other.set_code").filter(fits)
-                   .select(F.col("row.set_code").alias("a"), F.col("other.set_code").alias("b"))
+                   .select(F.least("row.set_code", "other.set_code").alias("a"),
+                           F.greatest("row.set_code", "other.set_code").alias("b"))
                    .distinct(), "stars")
     links = stored(compare_sets(stars, docs, filled, width, percent), "links")
     roots = connected_components(links)
@@ -249,9 +260,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                             & (F.col("root") != F.col("other_root")) & fits)
                   .select(F.col("row.set_code").alias("a"), F.col("other.set_code").alias("b"))
                   .distinct()
-                  .join(stars, ["a", "b"], "left_anti")
-                  .join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"],
-                        "left_anti"), "rest")
+                  .join(stars, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         more = stored(compare_sets(rest, docs, filled, width, percent), "more_links")
         if not more.isEmpty():

@@ -7,11 +7,13 @@ later month, so their size is set by the calendar, not by the data volume.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions.money import money, pct, ratio
-from shopsight.functions.dates import month_key
+from shopsight.functions.dates import as_of_date, month_key
 from shopsight.operators.facts import (cohort_activity, completed_orders, customer_revenue_by_month,
                                        order_facts)
 from shopsight.sources.tables import ShopTables
@@ -49,17 +51,21 @@ def cohort_revenue(t: ShopTables) -> DataFrame:
         .orderBy("cohort_month", "months_after_first_order"))
 
 
-def repeat_purchase_rate(t: ShopTables, within_days: int = 90) -> DataFrame:
+def repeat_purchase_rate(t: ShopTables, as_of: date | str | None, within_days: int = 90
+                         ) -> DataFrame:
     """Share of each month's first-time buyers who order again within ``within_days`` days.
 
     Over completed orders with a customer and a date. A buyer repeats when another completed
     order (a second one on the first day counts) is dated at most ``within_days`` after the first.
+    Months in which some first-time buyer's days are not over at ``as_of`` are left out.
     Orders are counted per customer and day before the join, so a heavy buyer never fills one task.
     """
     orders = (t.order_headers.filter(F.col("order_status") == F.lit(t.completed_status))
               .filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
               .groupBy("customer_id", "order_date").agg(F.count("*").alias("orders")))
     first = orders.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    first = first.filter(F.date_add(F.last_day("first_order_date"), within_days)
+                         <= as_of_date(as_of))
     within = (orders.join(first, "customer_id")
               .filter(F.col("order_date") <= F.date_add("first_order_date", within_days))
               .groupBy("customer_id", "first_order_date")

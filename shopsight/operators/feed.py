@@ -8,10 +8,12 @@ harmless for a maximum, so they are only removed where events are counted.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsight.functions.dates import month_key, utc_date
+from shopsight.functions.dates import as_of_date, month_key, utc_date
 from shopsight.functions.money import pct
 from shopsight.sources.tables import ShopTables
 
@@ -109,3 +111,46 @@ def status_funnel_by_month(t: ShopTables) -> DataFrame:
     month_total = F.sum("orders").over(Window.partitionBy("month"))  # a few statuses per month
     return grouped.select("month", "order_status", F.col("orders").cast("bigint").alias("orders"),
                           pct("orders", month_total).alias("share_pct"))
+
+
+def status_history(t: ShopTables) -> DataFrame:
+    """The days on which each dated order had each status, as it stood at the end of the day (UTC).
+
+    ``order_id, order_status, awaiting_shipment, valid_from, valid_to``: ``valid_to`` is the first
+    day with another status, or NULL. Until its first event an order awaits shipment. Events are
+    reduced to the last one per order and day before they are put in order.
+    """
+    orders = t.order_headers.filter(F.col("order_date").isNotNull()).select("order_id", "order_date")
+    last = (t.order_status_log.filter(F.col("event_time").isNotNull())
+            .groupBy("order_id", utc_date("event_time").alias("day"))
+            .agg(F.max(latest_event_key()).alias("_event")))
+    changes = (orders.join(last, "order_id")
+               .select("order_id", "order_date", "day", F.col("_event.order_status")
+                       .alias("order_status")))
+    placed = orders.select("order_id", "order_date", F.lit(None).cast("date").alias("day"),
+                           F.lit(None).cast("string").alias("order_status"))
+    by_day = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("day"))
+    return (placed.unionByName(changes).withColumn("valid_to", F.lead("day").over(by_day))
+            .select("order_id", "order_status", F.col("day").isNull().alias("awaiting_shipment"),
+                    F.greatest("day", "order_date").alias("valid_from"), "valid_to")
+            .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+
+
+def daily_order_backlog(history: DataFrame, as_of: date | str | None) -> DataFrame:
+    """Orders awaiting shipment and in transit at the end of each day up to ``as_of``.
+
+    ``history`` is a :func:`status_history`. Every interval adds one on its first day and takes one
+    away on the day after its last; running totals over the calendar give the counts.
+    """
+    waiting = F.col("awaiting_shipment").cast("bigint")
+    moving = F.coalesce(F.col("order_status") == "Shipped", F.lit(False)).cast("bigint")
+    steps = history.select(F.explode(F.array(
+        F.struct(F.col("valid_from").alias("day"), waiting.alias("w"), moving.alias("m")),
+        F.struct(F.col("valid_to").alias("day"), (-waiting).alias("w"), (-moving).alias("m"))
+    )).alias("s")).select("s.*").groupBy("day").agg(F.sum("w").alias("w"), F.sum("m").alias("m"))
+    days = (history.agg(F.min("valid_from").alias("first")).filter(F.col("first") <= as_of_date(as_of))
+            .select(F.explode(F.sequence("first", as_of_date(as_of))).alias("day")))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    return days.join(steps, "day", "left").select(
+        "day", F.coalesce(F.sum("w").over(so_far), F.lit(0)).alias("awaiting_shipment"),
+        F.coalesce(F.sum("m").over(so_far), F.lit(0)).alias("in_transit"))

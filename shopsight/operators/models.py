@@ -20,12 +20,21 @@ from shopsight.functions.dates import as_of_date, month_index, month_key
 from shopsight.functions.money import money
 from shopsight.operators.facts import completed_orders, net_lines
 from shopsight.operators.rfm import scored_base
+from shopsight.session import work_dir
 from shopsight.sources.tables import ShopTables
 
 CHURN_FEATURES = ("recency_days", "frequency", "log_spend", "avg_order_value", "tenure_days",
                   "orders_90d", "orders_180d", "orders_365d", "account_age_days")
 
 
+def stored_features(features: DataFrame) -> DataFrame:
+    """``features`` written once to the shared folder, since fitting reads them many times."""
+    spark = features.sparkSession
+    folder = work_dir(spark, "features")
+    features.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def churn_training_set(t: ShopTables, cutoff: date | str, horizon_days: int = 180) -> DataFrame:
     """One row per customer with a completed order on or before ``cutoff``: features and label.
 
@@ -78,7 +87,8 @@ def churn_propensity(t: ShopTables, cutoff: date | str = "2025-03-31",
     Trains a standardised logistic regression on a hash-chosen 80% of customers and scores all
     of them. ``with_label`` adds the label and the held-out flag for evaluation.
     """
-    data = churn_training_set(t, cutoff, horizon_days).withColumn("held_out", holdout_flag())
+    data = stored_features(churn_training_set(t, cutoff, horizon_days)
+                           .withColumn("held_out", holdout_flag()))
     assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     model = Pipeline(stages=[assembler, scaler, LogisticRegression(
@@ -96,10 +106,10 @@ def customer_value_clusters(t: ShopTables, as_of: date | str | None, k: int = 4,
                             seed: int = 42) -> DataFrame:
     """Paying customers clustered into ``k`` groups on standardised recency, frequency, spend."""
     base = scored_base(t, as_of).filter(F.col("recency_days").isNotNull())
-    feats = base.select("customer_id", "recency_days", "frequency", "monetary_value",
+    feats = stored_features(base.select("customer_id", "recency_days", "frequency", "monetary_value",
                         F.col("recency_days").cast("double").alias("_r"),
                         F.col("frequency").cast("double").alias("_f"),
-                        F.log1p(F.col("monetary_value").cast("double")).alias("_m"))
+                        F.log1p(F.col("monetary_value").cast("double")).alias("_m")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),

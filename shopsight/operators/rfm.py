@@ -105,3 +105,23 @@ def rfm_segment_summary(t: ShopTables, as_of: date | str | None,
         "avg_recency", "avg_frequency", "avg_monetary_value",
         money("total_revenue").alias("total_revenue"), "avg_order_value")
         .orderBy(F.desc_nulls_last("total_revenue")))
+
+
+def rfm_segment_migration(t: ShopTables, from_date: date | str, to_date: date | str) -> DataFrame:
+    """Customers per pair of RFM segments held at two dates, as shares of the earlier segment.
+
+    Each date's segments use only orders dated on or before it. A customer who isn't scored at a
+    date has no segment there; customers scored at neither date are left out.
+    """
+    def segments(day: date | str, name: str) -> DataFrame:
+        past = t.order_headers.filter(F.col("order_date") <= as_of_date(day))
+        return (rfm_segments(t.replace(order_headers=past, completed_lines=None), day)
+                .select("customer_id", F.col("customer_segment").alias(name)))
+
+    moves = (segments(from_date, "from_segment")
+             .join(segments(to_date, "to_segment"), "customer_id", "full")
+             .groupBy("from_segment", "to_segment")
+             .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))
+    # At most one row per pair of segments.
+    started = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return moves.withColumn("share_pct", pct("customers", started))

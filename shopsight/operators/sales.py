@@ -307,3 +307,35 @@ def discount_effect(t: ShopTables) -> DataFrame:
                     money("gross").alias("gross_revenue"), money("discounts").alias("discounts"),
                     money("revenue").alias("revenue"),
                     pct("discounts", "gross").alias("discount_pct")))
+
+
+def monthly_profit_and_loss(t: ShopTables) -> DataFrame:
+    """Completed revenue per month, and what remains after goods, shipping and acquisition.
+
+    Undated orders and acquisition records share a row without a month. A line with an unknown
+    part is skipped in the sums that need this part. Lines are summed per month and product before
+    they meet the product's cost, so a bestseller never fills a task.
+    """
+    per_product = (net_lines(t).groupBy(month_key("order_date").alias("month"), "product_id")
+                   .agg(F.sum("net_revenue").alias("revenue"),
+                        F.sum(F.when(F.col("net_revenue").isNotNull(), F.col("quantity")))
+                        .alias("units")))
+    none = F.lit(None).cast("decimal(38,2)")
+    sold = (per_product.join(t.products.select("product_id", "cost_price"), "product_id", "left")
+            .select("month", money("revenue").alias("revenue"),
+                    money(F.col("revenue") - F.col("cost_price") * F.col("units"))
+                    .alias("gross_profit"),
+                    none.alias("shipping_cost"), none.alias("acquisition_cost")))
+    shipped = (t.order_headers.filter(F.col("order_status") == F.lit(t.completed_status))
+               .select(month_key("order_date").alias("month"), none.alias("revenue"),
+                       none.alias("gross_profit"), money("shipping_cost").alias("shipping_cost"),
+                       none.alias("acquisition_cost")))
+    acquired = t.customer_acquisition.select(
+        month_key("acquisition_date").alias("month"), none.alias("revenue"),
+        none.alias("gross_profit"), none.alias("shipping_cost"),
+        money("acquisition_cost").alias("acquisition_cost"))
+    amounts = ("revenue", "gross_profit", "shipping_cost", "acquisition_cost")
+    return (sold.unionByName(shipped).unionByName(acquired).groupBy("month")
+            .agg(*(money(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in amounts))
+            .withColumn("contribution", money(F.col("gross_profit") - F.col("shipping_cost")
+                                              - F.col("acquisition_cost"))))

@@ -17,12 +17,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.functions.dates import month_key
+from shopsight.functions.dates import month_key, window_start
 from shopsight.operators.facts import customer_cohorts
 from shopsight.operators.kpi import monthly_metrics
 from shopsight.sinks.versioned import commit, last_commit, read_version
 from shopsight.sources.tables import ShopTables
 
+#: A date before any order, from which whole months are computed.
+WHOLE_HISTORY = date(1, 1, 1)
+
 METRICS_SCHEMA = ("month string, active_customers bigint, total_orders bigint, "
                   "revenue decimal(38,2), aov decimal(38,2), units_sold bigint, "
                   "new_customers bigint")
@@ -62,22 +65,30 @@ def touched_months(t: ShopTables, old: dt.datetime, new: dt.datetime) -> list[st
 
 def refresh_monthly_kpis(t: ShopTables, state_root: str, up_to: dt.datetime,
                          as_of: date, months: int = 12) -> DataFrame:
-    """Bring the stored monthly metrics up to rows created on or before ``up_to``."""
+    """Bring the stored monthly metrics up to rows created on or before ``up_to``.
+
+    Returns the ``months`` before ``as_of``, which can differ from one refresh to the next: every
+    month of the shop's history is stored whole, and only the first month of the window, of which
+    it may cover a part, is worked out anew.
+    """
     spark = t.customers.sparkSession
     last = last_commit(spark, state_root)
     old = dt.datetime.fromisoformat(last["token"]) if last else None
-    if old is not None and up_to <= old:
-        return read_version(spark, state_root)
-    now = visible_until(t, up_to)
+    reached = max(up_to, old) if old else up_to
+    now = visible_until(t, reached)
     if old is None:
-        commit(monthly_metrics(now, as_of, months), state_root, token=up_to.isoformat())
-        return read_version(spark, state_root)
-    affected = touched_months(t, old, up_to)
-    current = read_version(spark, state_root)
-    if affected:
-        fresh = monthly_metrics(now, as_of, months, only_months=affected)
-        merged = current.filter(~F.col("month").isin(affected)).unionByName(fresh)
-    else:
-        merged = current
-    commit(merged, state_root, token=up_to.isoformat())
-    return read_version(spark, state_root)
+        commit(monthly_metrics(now, WHOLE_HISTORY, 0), state_root, token=up_to.isoformat())
+    elif up_to > old:
+        affected = touched_months(t, old, up_to)
+        current = read_version(spark, state_root)
+        if affected:
+            fresh = monthly_metrics(now, WHOLE_HISTORY, 0, only_months=affected)
+            current = current.filter(~F.col("month").isin(affected)).unionByName(fresh)
+        commit(current, state_root, token=up_to.isoformat())
+    start = spark.range(1).select(window_start(as_of, months).alias("d")).first()["d"]
+    stored = read_version(spark, state_root)
+    first = f"{start:%Y-%m}"
+    if start.day == 1:
+        return stored.filter(F.col("month") >= first)
+    return (stored.filter(F.col("month") > first)
+            .unionByName(monthly_metrics(now, as_of, months, only_months=[first])))

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.operators import (approx, baskets, cohorts, customers, facts, feed, kpi,
                                  marketing, models, products, quality, rfm, sales)
-from shopsight.plans import merge
-from shopsight.session import work_dir
+from shopsight.plans import accounts, merge, sales_mart, views
+from shopsight.session import table_dir, work_dir
+from shopsight.sinks.versioned import commit, read_version
 from shopsight.sources.tables import load_tables
 
 AS_OF = date(2025, 9, 30)
 CHURN_CUTOFF = date(2025, 3, 31)
+YEAR_BEFORE = date(2024, 9, 30)
 
 
 def _t(spark: SparkSession, location: str):
@@ -280,12 +282,13 @@ def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, location: str) -> DataFrame:
-    return merge.store_checked_lines(_t(spark, location), work_dir(spark, "lines", "clean"),
-                                     work_dir(spark, "lines", "quarantine"))
+    return merge.store_checked_lines(_t(spark, location),
+                                     table_dir(spark, "lines/clean", location),
+                                     table_dir(spark, "lines/quarantine", location))
 
 
 def deduplicate_order_lines(spark: SparkSession, location: str) -> DataFrame:
-    return merge.store_distinct_lines(_t(spark, location), work_dir(spark, "lines", "distinct"))
+    return merge.store_distinct_lines(_t(spark, location), table_dir(spark, "lines/distinct", location))
 
 
 # Approximate
@@ -324,7 +327,7 @@ def shipping_cost_share(spark: SparkSession, location: str) -> DataFrame:
 
 
 def repeat_purchase_rate(spark: SparkSession, location: str) -> DataFrame:
-    return cohorts.repeat_purchase_rate(_t(spark, location))
+    return cohorts.repeat_purchase_rate(_t(spark, location), AS_OF)
 
 
 def basket_size_distribution(spark: SparkSession, location: str) -> DataFrame:
@@ -337,3 +340,41 @@ def discount_effect(spark: SparkSession, location: str) -> DataFrame:
 
 def new_vs_returning_revenue(spark: SparkSession, location: str) -> DataFrame:
     return cohorts.new_vs_returning_revenue(_t(spark, location))
+
+
+def campaign_return_on_cost(spark: SparkSession, location: str) -> DataFrame:
+    return marketing.campaign_return_on_cost(_t(spark, location))
+
+
+def monthly_profit_and_loss(spark: SparkSession, location: str) -> DataFrame:
+    return sales.monthly_profit_and_loss(_t(spark, location))
+
+
+def rfm_segment_migration(spark: SparkSession, location: str) -> DataFrame:
+    return rfm.rfm_segment_migration(_t(spark, location), YEAR_BEFORE, AS_OF)
+
+
+def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    return baskets.product_recommendations(_t(spark, location))
+
+
+def daily_order_backlog(spark: SparkSession, location: str) -> DataFrame:
+    """Stores the status history of every order and counts the backlog from it."""
+    root = table_dir(spark, "status-history", location)
+    version = commit(feed.status_history(_t(spark, location)), root)
+    return feed.daily_order_backlog(read_version(spark, root, version=version), AS_OF)
+
+
+# Stored tables and views for other users
+def merge_duplicate_customers(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.merge_duplicate_customers(_t(spark, location),
+                                              table_dir(spark, "accounts", location))
+
+
+def build_sales_mart(spark: SparkSession, location: str) -> DataFrame:
+    return sales_mart.build_sales_mart(_t(spark, location),
+                                       table_dir(spark, "sales-mart", location))
+
+
+def register_analysis_views(spark: SparkSession, location: str) -> DataFrame:
+    return views.register_analysis_views(_t(spark, location), AS_OF)

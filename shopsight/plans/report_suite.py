@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopsight.operators import baskets, cohorts, customers, kpi, products, rfm, sales
 from shopsight.plans.jobs import AS_OF
-from shopsight.session import work_dir
+from shopsight.session import table_dir
 from shopsight.operators.facts import materialize_completed_lines
 from shopsight.sinks.export import export_report
 from shopsight.sources.tables import ShopTables, load_tables
@@ -108,5 +108,9 @@ def _written(spark: SparkSession, root: str, as_of: date, reports: dict) -> Data
 
 
 def run_report_suite_job(spark: SparkSession, location: str) -> DataFrame:
-    """All standard reports for the snapshot date, exported to a fresh shared folder."""
-    return run_report_suite(load_tables(spark, location), work_dir(spark, "reports"), AS_OF)
+    """All standard reports for the snapshot date, exported below the shared folder.
+
+    Run again after a stop, it exports only the reports that are missing.
+    """
+    return run_report_suite(load_tables(spark, location), table_dir(spark, "reports", location),
+                            AS_OF)

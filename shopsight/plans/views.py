@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from shopsight.operators import customers, facts, products, rfm
 from shopsight.sources.tables import ShopTables
 
@@ -36,3 +38,26 @@ def register_views(t: ShopTables, as_of: date | str | None, persist: bool = Fals
         (df.persist() if persist else df).createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+def register_analysis_views(t: ShopTables, as_of: date | str | None) -> DataFrame:
+    """Name the analyses' intermediate results as views; return ``view_name, record_count``.
+
+    The views stay readable by name in the session's later SQL; calling this again replaces them.
+    """
+    spark = t.customers.sparkSession
+    views = {
+        "order_items_net": facts.net_lines_report(t),
+        "customer_first_orders": facts.customer_cohorts(t),
+        "customer_monthly_activity": facts.customer_monthly_activity(t),
+        "cohort_table": facts.cohort_activity(t),
+        "cohort_sizes": facts.cohort_sizes(t),
+        "customer_revenue_by_month": facts.customer_revenue_by_month(t),
+        "customer_ltv_metrics": customers.customer_ltv(t),
+        "rfm_scores": rfm.rfm_scores(t, as_of),
+        "product_metrics": products.product_metrics(t),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, count(*) AS record_count FROM {name}" for name in views))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -16,8 +17,9 @@ def build_session(master: str | None = None, app_name: str = "shopsight",
     """Get or create a session with the settings every job here relies on.
 
     UTC session time (dates and hours are UTC), adaptive execution with skew-join splitting,
-    RocksDB streaming state, and no web UI. ``master``, ``shuffle_partitions`` and ``driver_memory`` are only for local runs; on
-    a cluster they come from the submit configuration.
+    RocksDB streaming state, and no web UI. ``master``, ``shuffle_partitions`` and
+    ``driver_memory`` are only for local runs; on a cluster they come from the submit
+    configuration.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -43,6 +45,12 @@ def build_session(master: str | None = None, app_name: str = "shopsight",
     return spark
 
 
+def configured_dir(spark: SparkSession) -> str | None:
+    """The shared folder as ``spark.checkpoint.dir`` names it."""
+    return (spark.conf.get(CHECKPOINT_CONF, None)
+            or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, from ``spark.checkpoint.dir``.
 
@@ -53,7 +61,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+        folder = configured_dir(spark)
         if not folder and sc.master.startswith("local"):
             folder = tempfile.mkdtemp(prefix="shopsight-checkpoints-")
         if folder:
@@ -73,3 +81,14 @@ def work_dir(spark: SparkSession, purpose: str, token: str | None = None) -> str
     unique folder is returned.
     """
     return f"{shared_dir(spark)}/shopsight/{purpose}/{token or uuid.uuid4().hex}"
+
+
+def table_dir(spark: SparkSession, purpose: str, location: str) -> str:
+    """The folder in which a job keeps what it stores for the tables at ``location``.
+
+    ``SparkContext.setCheckpointDir`` adds a folder of its own per application; what a later run
+    has to find again goes beside these.
+    """
+    folder = configured_dir(spark) or shared_dir(spark)
+    name = hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:16]
+    return f"{folder.rstrip('/')}/shopsight/{purpose}/{name}"

@@ -33,3 +33,10 @@ def test_late_rows_touch_their_order_months(spark, sf0001):
     months = set(touched_months(t, old, new))
     assert {r["m"] for r in late} <= months
     assert any(m < "2025-08" for m in months)
+
+
+def test_window_follows_the_date(spark, scratch, sf0001):
+    t = load_tables(spark, sf0001)
+    for as_of in (dt.date(2025, 8, 15), AS_OF, dt.date(2025, 7, 1)):
+        result = refresh_monthly_kpis(t, scratch, dt.datetime(9999, 1, 1), as_of)
+        assert sorted(result.collect()) == sorted(monthly_metrics(t, as_of).collect())

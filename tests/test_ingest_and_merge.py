@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopsight.operators.feed import apply_status_feed
-from shopsight.plans.ingest import ingest_tables
+from shopsight.plans.ingest import ingest_tables, read_ingested
 from shopsight.plans.merge import apply_feed_in_place, read_lines, upsert_order_lines
 from shopsight.sinks.versioned import commit, read_version, version_path
 from shopsight.sources.schemas import ORDER_HEADERS, ORDER_ITEMS, ORDER_STATUS_LOG
@@ -29,7 +30,7 @@ def test_ingest_conforms_and_replaces(spark, scratch):
     for _ in range(2):
         counts = ingest_tables(spark, source, target, loaded_at=loaded, names=("order_items",))
         assert counts.collect()[0].asDict() == {"table_name": "order_items", "record_count": 3}
-    typed = read_table(spark, target, "order_items")
+    typed = read_ingested(spark, target, "order_items")
     assert typed.schema == ORDER_ITEMS
     rows = sorted(typed.collect(), key=lambda r: (r["order_item_id"], str(r["unit_price"])))
     assert rows[0]["unit_price"] == Decimal("3.50") and rows[0]["discount_amount"] == 0
@@ -118,3 +119,49 @@ def test_views_answer_sql(spark, sf0001):
     assert "net_lines" in names and "customers" in names
     n = spark.sql("SELECT count(*) AS n FROM net_lines n JOIN order_totals o USING (order_id)")
     assert n.first()["n"] > 0
+
+
+def test_broken_rules_are_flagged_or_refuse_the_load(spark, scratch):
+    source, target = f"{scratch}/raw", f"{scratch}/typed"
+    spark.createDataFrame([(1, "a"), (1, None)], "product_id int, product_name string").write.parquet(
+        f"{source}/products.parquet")
+    with pytest.raises(ValueError, match=r"products.product_id:duplicate \(1\)"):
+        ingest_tables(spark, source, target, names=("products",), fail_on_violation=True)
+    assert read_ingested(spark, target, "products") is None
+    ingest_tables(spark, source, target, names=("products",))
+    assert read_ingested(spark, target, "products").count() == 2
+    assert {tuple(r) for r in read_ingested(spark, target, "violations").collect()} == {
+        ("products", "product_id:duplicate", 1), ("products", "product_name:null", 1)}
+
+
+def test_database_options():
+    from shopsight.sinks.tables import database_options
+
+    options = database_options("jdbc:postgresql://db/shop", "orders", reload=True, user="loader")
+    assert options == {"url": "jdbc:postgresql://db/shop", "dbtable": "orders", "truncate": "true",
+                       "numPartitions": "8", "batchsize": "10000", "user": "loader"}
+    assert database_options("jdbc:x", "t")["truncate"] == "false"
+
+
+def test_merged_accounts_merge_into_themselves(spark, scratch, sf0001):
+    from shopsight.plans.accounts import merge_duplicate_customers
+    from shopsight.sources.tables import load_tables
+
+    t = load_tables(spark, sf0001)
+    once = merge_duplicate_customers(t, scratch)
+    stored = {name: read_version(spark, f"{scratch}/{name}")
+              for name in ("customers", "order_headers", "customer_acquisition")}
+    again = merge_duplicate_customers(t.replace(**stored), f"{scratch}/again")
+    assert once.agg({"merged_accounts": "sum"}).first()[0] == t.customers.count()
+    assert (sorted(again.drop("merged_accounts").collect(), key=lambda r: r.customer_id)
+            == sorted(once.drop("merged_accounts").collect(), key=lambda r: r.customer_id))
+    assert again.filter("merged_accounts > 1").isEmpty()
+
+
+def test_analysis_views_count_what_they_hold(spark, sf0001):
+    from shopsight.plans import jobs
+
+    counts = {r.view_name: r.record_count for r in jobs.register_analysis_views(spark, sf0001).collect()}
+    assert len(counts) == 9
+    assert counts["order_items_net"] == jobs.net_lines(spark, sf0001).count()
+    assert counts["rfm_scores"] == spark.table("rfm_scores").count() > 0

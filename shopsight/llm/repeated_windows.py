@@ -94,7 +94,9 @@ class Block:
             end = np.append(begin[1:], len(least))
             begin, end = begin[fits[begin]], end[fits[begin]]
             tails = scramble((sums[end + self.width - 1] - sums[begin]) * down[begin])
-            found.append((codes[least[begin].astype(np.int64)], begin + first, end + first, tails))
+            # The least of many codes is small; scrambled, they fill all buckets alike.
+            digits = scramble(codes[least[begin].astype(np.int64)])
+            found.append((digits, begin + first, end + first, tails))
         self.digit, self.begin, self.end, self.stretch = (
             map(np.concatenate, zip(*found)) if found
             else (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.uint64)))

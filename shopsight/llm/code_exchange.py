@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
+FEWEST_BUCKETS = 8
 ENTRIES = "block long, level int, bucket int, codes binary, tails binary, holders binary"
 REPORTS = "block long, level int, codes binary, holders binary"
 
@@ -127,11 +128,11 @@ def held_by_two(codes: np.ndarray, tails: None, holders: np.ndarray, sender: np.
 def block_counts(total_bytes: int, shuffle_partitions: int) -> tuple[int, int]:
     """How many blocks of about ``BLOCK_BYTES``, and how many buckets for their codes.
 
-    At least one of each for every shuffle partition. A bucket takes as many codes as four blocks
-    send, so that rows stay few and well filled.
+    At least one block for every shuffle partition. A bucket takes as many codes as four full
+    blocks send, however many partitions there are, so that rows stay few and well filled.
     """
-    blocks = max(-(-total_bytes // BLOCK_BYTES), shuffle_partitions)
-    return blocks, max(-(-blocks // 4), shuffle_partitions)
+    full = -(-total_bytes // BLOCK_BYTES)
+    return max(full, shuffle_partitions), max(-(-full // 4), FEWEST_BUCKETS)
 
 
 def with_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:

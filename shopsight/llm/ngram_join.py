@@ -97,11 +97,13 @@ def shared_columns(sets: DataFrame) -> DataFrame:
         return [np.frombuffer(v.as_py(), np.uint64) for v in table["firsts"]]
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
-        return ce.entries(key[0].as_py(), 1, n, np.unique(np.concatenate(codes_of(table))))
+        # ``firsts`` are small codes; scrambled, they fill all buckets alike.
+        return ce.entries(key[0].as_py(), 1, n,
+                          np.unique(scramble(np.concatenate(codes_of(table)))))
 
     def choose(key: tuple, table: pa.Table, reports: pa.Table) -> pa.Table:
         parts = codes_of(table)
-        codes = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+        codes = scramble(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
         known, _ = ce.reports_of(reports, 1)
         distinct, place, count = np.unique(codes, return_inverse=True, return_counts=True)
         shared = (count > 1) | ce.look_up(distinct, known, np.ones(len(known), bool),

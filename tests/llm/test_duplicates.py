@@ -82,7 +82,7 @@ def test_components_of_a_long_path(spark):
     assert roots == {**{i: 1 for i in range(1, 41)}, 60: 60, 65: 60, 70: 60}
 
 
-def cut_lines(rows, run):
+def cut_lines(rows, run, words):
     def code(line):
         return line.strip(" ").lower()
 
@@ -91,11 +91,16 @@ def cut_lines(rows, run):
     for doc in docs:
         lines = [(k, code(x)) for k, x in enumerate(doc[2].split("\n")) if x.strip(" \t\n\v\f\r")]
         cut = set()
-        for s in range(len(lines) - run + 1):
-            window = tuple(x for _, x in lines[s:s + run])
-            if window in seen:
-                cut |= set(range(s, s + run))
-            seen.add(window)
+        for s in range(len(lines)):
+            for size in range(1, min(run, len(lines) - s) + 1):
+                window = tuple(x for _, x in lines[s:s + size])
+                if size < run and sum(len(x.split()) for x in window) < words:
+                    if size < len(lines):
+                        continue
+                    window = ("whole", window)
+                if window in seen:
+                    cut |= set(range(s, s + size))
+                seen.add(window)
         gone[doc] = (len(lines), {lines[k][0] for k in cut}, sum(k - 1 not in cut for k in cut))
     out = []
     for i, t, _ in rows:
@@ -112,9 +117,18 @@ def test_line_runs_match_brute_force(spark):
     # Texts that share an id are left out: a hash orders them.
     rows = [r for r in odd_corpus() if r[0] != 12] + [
         (12, "a\nb\n\nc\nd\ne", "a"), (20, "A\nb\nc \nx\nb\nc\nd\ne", "a"), (21, "b\nc\nd", "b")]
-    found = ordered(remove_line_runs(frame(spark, rows), 3).collect())
-    assert found == ordered(cut_lines(rows, 3))
-    assert sum(r[2] for r in found) > 10
+    for words in (12, 50):
+        found = ordered(remove_line_runs(frame(spark, rows), 3, words).collect())
+        assert found == ordered(cut_lines(rows, 3, words))
+        assert sum(r[2] for r in found) > 10
+
+
+def test_long_lines_and_copies_of_short_texts_go(spark):
+    passage = " ".join(f"word{i}" for i in range(50))
+    rows = [(1, "one\n" + passage, "a"), (2, passage + "\nother", "a"), (3, "short text\nend", "a"),
+            (4, "Short text\n\nend", "b"), (5, "short text\nmore\nlines", "b"), (6, "end", "b")]
+    left = {r.doc_id: r.text for r in remove_line_runs(frame(spark, rows)).collect()}
+    assert left == {**{i: t for i, t, _ in rows}, 2: "other", 4: ""}
 
 
 @pytest.mark.parametrize("work", [remove_repeats, near_duplicates, remove_line_runs,

@@ -2,8 +2,8 @@
 
 Lines that many different documents of one host share are menus, notices or templates. Normalised
 lines are hashed, the distinct documents of each host that hold a line are counted, and lines in
-too large a share of them are taken out. A document that loses most of its words that way is
-rejected, as is one that fails a base rule.
+too many of them are taken out. A document that loses most of its words that way is rejected, as is
+one whose remaining text fails a base rule.
 """
 
 from __future__ import annotations
@@ -58,62 +58,75 @@ def text_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
 
 
-def distinct_lines(text: Column) -> Column:
-    """Normalised lines of a text, each once: hash and number of words with repeats."""
-    return F.transform(text_lines(text), lambda x: F.struct(
-        F.xxhash64(F.lower(F.regexp_replace(F.trim(x), r"[\s\d\p{Punct}]+", " "))).alias("line"),
-        F.regexp_count(x, F.lit(WORD)).alias("words")))
+def line_code(source: Column, line: Column) -> Column:
+    """Hash of a host and a line, whose digits, signs and case don't count beside letters."""
+    plain = F.lower(F.regexp_replace(F.trim(line), r"[\s\d\p{Punct}]+", " "))
+    return F.xxhash64(source, F.when(F.trim(plain) == "", F.trim(line)).otherwise(plain))
 
 
-def frequent_lines(docs: DataFrame, most_share: float, least_docs: int) -> DataFrame:
-    """Lines in more than ``most_share`` of a host's documents: ``source, frequent`` (hashes).
+def frequent_lines(docs: DataFrame, most_docs: int) -> DataFrame:
+    """Lines that more than ``most_docs`` documents of a host hold, by the texts that hold them:
+    ``text_code, frequent`` (line codes).
 
     Exact copies of a text count as one document, so a text is not boilerplate for being copied.
-    Each host has at most (mean lines per document / ``most_share``) such lines.
     """
-    texts = (docs.select("source", F.xxhash64("text").alias("text_hash"), F.array_distinct(
-                 F.transform(distinct_lines(_text()), lambda x: x["line"])).alias("lines"))
-             .groupBy("source", "text_hash").agg(F.first("lines").alias("lines")))
-    hosts = texts.groupBy("source").agg(F.count("*").alias("n_docs"))
-    counts = (texts.select("source", F.explode("lines").alias("line"))
-              .groupBy("source", "line").agg(F.count("*").alias("n")).filter(F.col("n") > least_docs))
-    return (counts.alias("c").join(hosts.alias("h"), F.expr("c.source <=> h.source"))
-            .filter(F.col("n") > most_share * F.col("n_docs"))
-            .groupBy(F.col("c.source").alias("_host")).agg(F.collect_list("line").alias("frequent")))
+    texts = (docs.select("text_code", F.array_distinct(F.transform(
+                 text_lines(F.col("text")), lambda x: line_code(F.col("source"), x))).alias("lines"))
+             .groupBy("text_code").agg(F.first("lines").alias("lines")))
+    lines = texts.select("text_code", F.explode("lines").alias("line"))
+    frequent = lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") > most_docs)
+    return (lines.join(frequent.select("line"), "line")
+            .groupBy("text_code").agg(F.collect_list("line").alias("frequent")))
 
 
-def rate_quality(docs: DataFrame, most_share: float = 0.1, least_docs: int = 20,
-                 least_left: float = 0.5) -> DataFrame:
-    """Measures and verdict of every document.
+def _n_words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(WORD)).cast("long")
 
-    Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    n_boilerplate_words, kept``. The base rules fail a text with fewer than 20 words or with more
-    than 30 % of them in repeated windows of 8 words. A line is boilerplate if over ``least_docs``
-    documents of its host and over ``most_share`` of them hold it; a document with less than
-    ``least_left`` of its words outside such lines is not kept.
 
-    A null text has no words and fails; documents without a source count as one host; repeated
-    rows stay; other columns are ignored; no rows give no rows.
+def _n_repeat_words(text: Column) -> Column:
+    return repeated_window_words(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+
+
+def _fails(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
+
+
+def rate_quality(docs: DataFrame, most_docs: int = 20, least_left: float = 0.5) -> DataFrame:
+    """Measures of every document, its text without boilerplate, and a verdict on that text.
+
+    Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+    n_boilerplate_words, kept, text``. The base rules fail a text with fewer than 20 words or with
+    more than 30 % of them in repeated windows of 8 words. A line is boilerplate if more than
+    ``most_docs`` different documents of its host hold it, however large the host is. ``text`` is
+    what is left without such lines; it is kept if it passes the base rules and has at least
+    ``least_left`` of the document's words. The measures are those of the whole document.
+
+    A null text has no words, fails and stays null; documents without a source count as one host;
+    repeated rows stay; other columns are ignored; no rows give no rows.
     """
+    texts = docs.select("doc_id", "source", "text", F.xxhash64("source", _text()).alias("text_code"))
+    found = frequent_lines(texts, most_docs).withColumnRenamed("text_code", "_code")
     text = _text()
-    measured = docs.select("doc_id", "source", text.alias("text")).select(
-        "doc_id", "source",
-        F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
-        (F.char_length("text") - _count_characters(F.col("text"), SPACES)).alias("word_chars"),
-        _count_characters(F.col("text"), SYMBOLS).alias("n_symbols"),
-        let(text_lines(F.col("text")), lambda x: F.size(x) - F.size(F.array_distinct(x))
+    clean = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
+        F.split("text", "\n", -1), lambda x: ~(x.rlike(WORD) & F.array_contains(
+            "frequent", line_code(F.col("source"), x)))), "\n"))
+    measured = (texts.select(
+        "doc_id", "source", "text", "text_code", _n_words(text).alias("n_words"),
+        (F.char_length(text) - _count_characters(text, SPACES)).alias("word_chars"),
+        _count_characters(text, SYMBOLS).alias("n_symbols"),
+        let(text_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))
             ).cast("long").alias("n_dup_lines"),
-        repeated_window_words(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-                              ).alias("n_repeat_words"),
-        distinct_lines(F.col("text")).alias("lines"))
-    hosts = frequent_lines(docs, most_share, least_docs)
-    joined = measured.join(hosts, F.expr("source <=> _host"), "left")
-    lost = F.when(F.col("frequent").isNull(), 0).otherwise(F.aggregate(
-        "lines", F.lit(0), lambda n, x: n + F.when(
-            F.array_contains("frequent", x["line"]), x["words"]).otherwise(0))).cast("long")
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (joined.withColumn("n_boilerplate_words", lost).withColumn("base_failed", failed)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", "base_failed", "n_boilerplate_words",
-                    (~F.col("base_failed") & (F.col("n_words") - F.col("n_boilerplate_words")
-                                              >= least_left * F.col("n_words"))).alias("kept")))
+        _n_repeat_words(text).alias("n_repeat_words"))
+        .join(found, F.expr("text_code = _code"), "left")
+        .withColumn("base_failed", _fails(F.col("n_words"), F.col("n_repeat_words")))
+        .withColumn("clean", clean))
+    # Only texts that have lost lines are measured again.
+    same = F.col("frequent").isNull()
+    left = F.when(same, F.col("n_words")).otherwise(_n_words(F.col("clean")))
+    failed = F.when(same, F.col("base_failed")).otherwise(
+        _fails(_n_words(F.col("clean")), _n_repeat_words(F.col("clean"))))
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", (F.col("n_words") - left).alias("n_boilerplate_words"),
+        (~failed & (left >= least_left * F.col("n_words"))).alias("kept"),
+        F.col("clean").alias("text"))

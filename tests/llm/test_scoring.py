@@ -119,7 +119,7 @@ def measures(text):
 def test_quality_measures_match_brute_force(spark):
     rows = odd_corpus() + [(50, "a b c d e f g h " * 5 + prose(random.Random(5), 90), "a"),
                            (51, "# * $\n" * 30, "b"), (52, "a b c d e f g h i a b c d e f g h", "b")]
-    found = rate_quality(frame(spark, rows)).drop("n_boilerplate_words", "kept").collect()
+    found = rate_quality(frame(spark, rows)).drop("n_boilerplate_words", "kept", "text").collect()
     assert ordered(found) == ordered((i, *measures(t)) for i, t, _ in rows)
 
 
@@ -133,6 +133,19 @@ def test_lines_that_a_host_repeats_are_boilerplate(spark):
     assert [i for i, k in kept.items() if not k] == unordered(range(5))
 
 
+def test_frequent_lines_are_removed_on_hosts_of_any_size(spark):
+    rng = random.Random(8)
+    own = [prose(rng, 40) + "\n\n" + prose(rng, 5) for _ in range(300)]
+    rows = [(i, f"Page {i} of the shop\n{t}\n7{i}" if i < 21 else t, "host") for i, t in enumerate(own)]
+    rows += [(400 + i, f"Page {i} of the shop\n{t}", "other") for i, t in enumerate(own[:20])]
+    found = {r.doc_id: r for r in rate_quality(frame(spark, rows)).collect()}
+    # Numbers alone are different lines; 20 documents of the other host are not too many.
+    assert {i: r.text for i, r in found.items()} == {
+        i: t.split("\n", 1)[1] if i < 21 else t for i, t, _ in rows}
+    assert {r.n_boilerplate_words for i, r in found.items() if i < 21} == {5}
+    assert all(r.kept for r in found.values())
+
+
 class unordered(list):
     def __eq__(self, other):
         return sorted(self) == sorted(other)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import combinations
 
 import pytest
 from tokenizers import Tokenizer
@@ -170,3 +171,18 @@ def test_leaks_survive_replaced_words(spark):
                                                .collect())
     assert find_leaks(frame(spark, []), benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_no_passage_within_the_rule_is_missed(spark):
+    words = [f"word{i}" for i in range(12)]
+    lengths = {12: 3, 11: 2, 8: 2, 7: 0, 3: 0, 1: 0}
+    benchmark = spark.createDataFrame([(n, " ".join(f"n{n}{w}" for w in words[:n])) for n in lengths],
+                                      "item_id long, text string")
+    rows, expected = [], set()
+    for n, replaced in lengths.items():
+        for gone in combinations(range(n), replaced):
+            expected.add((len(rows), n, n - replaced))
+            rows.append((len(rows), "so " + " ".join("other" if k in gone else f"n{n}{w}" for k, w
+                                                     in enumerate(words[:n])) + " it is", "a"))
+    rows.append((len(rows), " ".join(f"n7{w}" for w in words[:6]), "a"))
+    assert {tuple(r) for r in find_leaks(frame(spark, rows), benchmark).collect()} == expected

@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data, by a keyed Feistel network.
 
-Card numbers, phone numbers, IP addresses, dates and e-mail addresses are validated, then replaced
+Card numbers, bank accounts (IBAN), phone numbers, IP addresses, dates and e-mail addresses are validated, then replaced
 by another valid value of the same format: letters and digits are permuted within their kind under
 a secret key, signs stay. Equal values always get equal pseudonyms, so records stay linked across
 documents, and the holder of the key can turn them back. Access tokens have no use once disguised
@@ -25,17 +25,33 @@ HINT = re.compile(r"[0-9@]")
 SPACE = re.compile(r"[ \n]")
 MOST_CHARS = 320
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = "|".join(rf"(?:{'|'.join(c.split())})\d\d(?: ?[0-9A-Z]){{{n - 4}}}"
+                for n, c in IBAN_LENGTHS.items())
+#: International numbers, national ones with a leading 0, and groupings that are used for nothing else.
+PHONE = (r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ ./-]?\d){4,14}"
+         r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+         r"|(?:(?<![.,:/-])\(?(?:0[1-9](?:[ ./()-]{0,2}\d){7,10}|00[1-9](?:[ ./()-]{0,2}\d){7,12})"
+         r"|\d{3} \d{3} \d{4}|[6-9]\d\d \d\d \d\d \d\d)(?!:|[ -]?\d)")
+#: What stays of a phone number: the country code, or the leading 0 and the digit after it.
+PHONE_PREFIX = re.compile(r"\+\d{1,3}|\(?00?[1-9]")
 #: What the scan looks for; the first that matches at a place counts.
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<token>(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9a-fA-F]{32,128}(?![0-9A-Za-z]))"
+    rf"|(?P<iban>(?<![0-9A-Za-z])(?:{IBAN})(?![0-9A-Za-z]))"
     r"|(?P<date>(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d-]))"
     r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\d]))"
+    rf"|(?P<phone>(?<![\w+])(?:{PHONE})(?![\d]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))"
     r"|(?P<card>(?<![\d])\d(?:[ -]?\d){12,18}(?![\d]))")
-KINDS = ("card", "date", "email", "ip", "phone", "ssn", "token")
+KINDS = ("card", "date", "email", "iban", "ip", "phone", "ssn", "token")
 
 
 def _round(key: bytes, tweak: bytes, number: int, value: int, modulus: int) -> int:
@@ -96,6 +112,12 @@ def check_digit(digits: str) -> str:
     return str(-sum(d - 9 if d > 9 else d for d in doubled) % 10)
 
 
+def iban_check(country: str, account: str) -> str:
+    """The two check digits of an IBAN."""
+    number = "".join(str(int(c, 36)) for c in f"{account}{country}00" if c != " ")
+    return f"{98 - int(number) % 97:02d}"
+
+
 def _fill(form: str, digits: str) -> str:
     """``form`` with its digits replaced in order."""
     it = iter(digits)
@@ -129,7 +151,8 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     """The pseudonym of one value, of the same format, or None if the value is not valid.
 
     With ``back`` the original of a pseudonym. Card numbers with a right check digit keep one;
-    other long numbers are permuted as they are. Only the part of an e-mail address before the @
+    other long numbers are permuted as they are. An IBAN keeps its country and gets right check
+    digits. Only the part of an e-mail address before the @
     and its host's first label change, so the domain stays a domain.
     """
     digits = re.sub(r"\D", "", value)
@@ -154,9 +177,24 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
             plain = re.sub(r"\D", "", new)
             if check_digit(plain[:-1]) != plain[-1]:
                 return new
-    if kind == "phone" and value[0] == "+":
-        country = re.match(r"\+\d{1,3}", value).group()
-        return country + permute_signs(value[len(country):], key, b"phone" + country.encode(), back)
+    if kind == "iban":
+        country, check, account = value[:2], value[2:4], value[4:]
+        if check != iban_check(country, account):
+            return None
+        account = permute_signs(account, key, b"iban" + country.encode(), back)
+        return country + iban_check(country, account) + account
+    if kind == "phone":
+        if prefix := PHONE_PREFIX.match(value):
+            start = prefix.group()
+            return start + permute_signs(value[len(start):], key, b"phone" + start.encode(), back)
+        if not re.fullmatch(PHONE, value):
+            return None
+        # The others among themselves, so that none gets a prefix that would stay.
+        new = value
+        while True:
+            new = permute_signs(new, key, b"phone", back)
+            if re.fullmatch(PHONE, new) and not PHONE_PREFIX.match(new):
+                return new
     if kind == "email":
         name, host = value.rsplit("@", 1)
         label, rest = host.split(".", 1)
@@ -186,8 +224,9 @@ class Pseudonymizer:
             if not found or found.start() >= word_end:
                 at = word_end
                 continue
-            at = found.end()
             new = self.known(found.lastgroup, found.group())
+            # What only looks like an IBAN can still hold another number.
+            at = found.start() + 2 if new is None and found.lastgroup == "iban" else found.end()
             if new is not None:
                 out += [text[copied:found.start()], new]
                 copied = found.end()

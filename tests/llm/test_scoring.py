@@ -11,7 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopsight.llm.decontamination import decontaminate, find_leaks
-from shopsight.llm.personal_data import PATTERN, check_digit, pseudonym, pseudonymize
+from shopsight.llm.personal_data import (PATTERN, Pseudonymizer, check_digit, pseudonym,
+                                           pseudonymize)
 from shopsight.llm.quality_rules import rate_quality
 from shopsight.llm.token_counts import TokenCounter, count_tokens
 from shopsight.llm.toxicity import drop_toxic, score_toxicity
@@ -75,6 +76,35 @@ def test_pseudonyms_keep_the_format_and_turn_back(kind):
         assert check_digit(digits[:-1]) == digits[-1]
 
 
+# Made up: an example account and numbers that belong to no one.
+@pytest.mark.parametrize("kind,value", [
+    ("phone", "+33 6 12 34 56 78"), ("phone", "06 12 34 56 78"), ("phone", "01.23.45.67.89"),
+    ("phone", "+44 (0)20 7946 0958"), ("phone", "(030) 1234567"), ("phone", "0612345678"),
+    ("phone", "212 555 0123"), ("phone", "(212) 555-0123"), ("phone", "612 34 56 78"),
+    ("phone", "0049 30 1234567"), ("iban", "DE89 3704 0044 0532 0130 00"),
+    ("iban", "GB82WEST12345698765432"), ("iban", "ES91 2100 0418 4502 0005 1332")])
+def test_national_phone_numbers_and_accounts(kind, value):
+    worker = Pseudonymizer(b"key")
+    text, counts = worker.replace(f"Is it {value} AND more?")
+    new = text.removeprefix("Is it ").removesuffix(" AND more?")
+    assert counts == {kind: 1} and new != value
+    assert re.sub("[0-9]", "9", re.sub("[A-Z]", "A", new)) == re.sub(
+        "[0-9]", "9", re.sub("[A-Z]", "A", value))
+    assert PATTERN.fullmatch(new).lastgroup == kind
+    assert pseudonym(kind, new, worker.key, back=True) == value
+    if kind == "iban":
+        plain = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_other_numbers_stay():
+    text = "On 01-02-2024 10:30 it was 0.123456789 of 12 345 678, +5 or 1 in 7."
+    assert Pseudonymizer(b"key").replace(text) == (text, {})
+    # Made up: an account with wrong check digits, and long numbers with a leading 0.
+    for number in ("DE88 3704 0044 0532 0130 00", "0123 4567 8901 2345", "0123456789012345"):
+        assert Pseudonymizer(b"key").replace(number)[1] == {"card": 1}
+
+
 def test_equal_values_stay_linked_across_documents(spark):
     text = "Call +49 30 1234567 or write to jane.roe@mail.example.org."
     rows = [(1, text, "a"), (2, "x " + text, "a"), (3, None, "a"), (4, "", "a"), (5, "no 12 here", "a")]

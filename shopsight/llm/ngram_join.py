@@ -1,11 +1,11 @@
-"""Near duplicates by an n-gram Jaccard join: a sparse matrix product of documents by n-grams.
+"""Near duplicates by an n-gram Jaccard join: prefix filtering, then comparison of whole sets.
 
-The overlaps of all documents are the product of the incidence matrix (document by n-gram) with
-its transpose. Only a few of its entries can reach the wanted similarity, and sizes tell which:
+Documents are rows and n-grams are columns of a sparse matrix. Only a few pairs of rows can reach
+the wanted similarity, and sizes tell which:
 
 * two sets of sizes ``m <= n`` can reach the threshold only if ``m / n`` does, and their overlap
   must reach ``share * (m + n)``. So they agree on at least one of the first few n-grams of each
-  in any common order. Only these columns are multiplied, with the most common n-grams last in the
+  in any common order. Only these columns are joined, with the most common n-grams last in the
   order, so that a passage which many documents quote brings none of them together;
 * columns that only one document holds are dropped before any row of them is joined, and they
   bound the overlaps of that document from above: one with many n-grams of its own is compared
@@ -15,7 +15,8 @@ its transpose. Only a few of its entries can reach the wanted similarity, and si
   links join most near copies; after that only pairs from different components are left to
   compare. Of these, only pairs whose parity sketches differ in few enough bits leave the join.
 
-The full overlap is then counted for the pairs that remain, which makes the result exact.
+The full overlap is then counted for the pairs that remain, which makes the groups exact. Not every
+link within a group is found.
 """
 
 from __future__ import annotations

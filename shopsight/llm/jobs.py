@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.llm.decontamination import find_leaks
+from shopsight.llm.filter_audit import audit_filters
 from shopsight.llm.line_runs import remove_line_runs
 from shopsight.llm.mixing import mix_sources
 from shopsight.llm.ngram_join import near_duplicates
 from shopsight.llm.personal_data import pseudonymize
+from shopsight.llm.piece_encoding import encode_pieces
 from shopsight.llm.quality_rules import rate_quality
 from shopsight.llm.repeated_windows import remove_repeats
 from shopsight.llm.sharding import reshard, source_shard
+from shopsight.llm.token_alignment import rate_alignment
 from shopsight.llm.token_counts import count_tokens
 from shopsight.llm.toxicity import score_toxicity
 
@@ -23,9 +26,32 @@ def documents(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/documents.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer definition in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def token_counts(spark: SparkSession, location: str) -> DataFrame:
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return count_tokens(documents(spark, location), tokenizer)
+    return count_tokens(documents(spark, location), tokenizer_file("byte_bpe_50k.json"))
+
+
+def piece_encodings(spark: SparkSession, location: str) -> DataFrame:
+    """Number and hashes of the ids and of the text that they decode to."""
+    encoded = encode_pieces(documents(spark, location), tokenizer_file("piece_bpe_32k.model"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, location: str) -> DataFrame:
+    return rate_alignment(documents(spark, location), tokenizer_file("byte_bpe_50k.json"),
+                          tokenizer_file("piece_bpe_32k.model"))
+
+
+def filter_losses(spark: SparkSession, location: str) -> DataFrame:
+    return audit_filters(documents(spark, location),
+                         spark.read.parquet(f"{location}/labels.parquet"))
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:

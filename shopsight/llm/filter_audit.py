@@ -9,15 +9,16 @@ orders that begin with it.
 
 from __future__ import annotations
 
+import re
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsight.llm.columns import let
 from shopsight.session import work_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: A document: its id and the hash of its text, so that rows with the same id stay apart.
 KEY = ["doc_id", "text_code"]
 FAILED = "part string, doc_id long, text_code binary, filter string"
@@ -25,26 +26,34 @@ FAILED = "part string, doc_id long, text_code binary, filter string"
 
 def text_filters(min_words: int = 100, min_distinct_percent: int = 80, max_capitals_percent: int = 10,
                  symbols: str = "#$%&*|") -> dict[str, Column]:
-    """Failure conditions on ``text``: few words (A), repeated words (B), capitals (C), symbols (D)."""
+    """Failure conditions: few words (A), repeated words (B), capitals (C), symbols (D).
+
+    They read ``text`` and the column ``word_counts``, in which ``store_failing_ids`` puts the
+    numbers of words (``n``) and of distinct words.
+    """
     text = F.coalesce("text", F.lit(""))
-    words = F.array_remove(F.split(text, WHITE_SPACE), "")
-    n_capitals = F.length(text) - F.length(F.translate(text, CAPITALS, ""))
-    return {"A": F.size(words) < min_words,
-            "B": 100 * F.size(F.array_distinct(words)) < min_distinct_percent * F.size(words),
+    n, distinct = F.col("word_counts.n"), F.col("word_counts.distinct")
+    n_capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
+    return {"A": n < min_words, "B": 100 * distinct < min_distinct_percent * n,
             "C": 100 * n_capitals > max_capitals_percent * F.length(text),
-            "D": F.length(F.translate(text, symbols, "")) < F.length(text)}
+            "D": text.rlike("[" + re.escape(symbols) + "]")}
 
 
 def store_failing_ids(docs: DataFrame, filters: dict[str, Column], copies: str, folder: str) -> None:
     """Write one table of ids for each filter below ``folder``, as ``filter=<name>``, and one of all
     documents, ``filter=all``. The filter ``copies`` fails texts that a smaller ``doc_id`` has."""
-    # One row for each document and filter that it fails, so that texts are read once.
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), "")
+    counted = docs.withColumn("word_counts", let(words, lambda w: F.struct(
+        F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct"))))
+    # One row for each document and filter that it fails, so that texts are read once. For a plain
+    # explode, Spark would test the names for emptiness first and so compute them twice.
     names = F.filter(F.array(F.lit("all"), *(F.when(c, F.lit(name)) for name, c in filters.items())),
                      lambda name: name.isNotNull())
-    (docs.select(F.coalesce("lang", F.lit("")).alias("part"),
-                 F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
-                 F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_code"), names.alias("names"))
-     .select("part", *KEY, F.explode("names").alias("filter"))
+    (counted.select(F.coalesce("lang", F.lit("")).alias("part"),
+                    F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
+                    F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_code"),
+                    names.alias("names"))
+     .select("part", *KEY, F.explode_outer("names").alias("filter"))
      .write.partitionBy("filter").parquet(folder))
     everything = (docs.sparkSession.read.schema(FAILED).parquet(folder).filter("filter = 'all'")
                   .drop("filter"))
@@ -78,14 +87,14 @@ def audit_filters(docs: DataFrame, labels: DataFrame, filters: dict[str, Column]
     ``removed`` by it, ``redundant`` (failing its filter but removed before), ``unique_fails``
     (failing no other filter), ``good_lost`` and ``toxic_lost`` (removed by the step, with
     ``quality`` or ``toxic`` 1 in ``labels``), and ``shapley``, what the filter removes summed over
-    all orders. ``filters`` gives a failure condition on ``docs`` for each one-letter name (those of
+    all orders. ``filters`` gives a failure condition for each one-letter name (those of
     ``text_filters`` if missing); ``copies`` names one more, which fails texts that a document with
     a smaller ``doc_id`` has. With n filters there are n! orders, so n should stay small.
 
     A null text counts as empty, a null ``lang`` as ''. Rows without an id count, as if theirs were
     the last. Repeated rows count as often as they occur and are no copies of each other. Ids
-    without a label count as neither good nor toxic. Other columns are ignored; no documents give
-    no rows.
+    without a label count as neither good nor toxic. Other columns are ignored (``word_counts``
+    is replaced); no documents give no rows.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "filter-audit")

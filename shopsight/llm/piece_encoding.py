@@ -30,8 +30,10 @@ SPACE = "▁"
 ALIVE = float("inf")
 #: Words whose ids a task remembers; beyond it the memory is emptied.
 REMEMBERED_WORDS = 1_000_000
+#: Words whose tables are filled together.
+TABLE_WORDS = 50_000
 #: Characters of text in one batch of results.
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 21
 
 
 class PieceEncoder:
@@ -168,7 +170,14 @@ class PieceEncoder:
         return tuple(np.concatenate(part) for part in zip(*found))
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as 32-bit numbers, one after the other."""
+        """The ids of each word as 32-bit numbers."""
+        found = []
+        for start in range(0, len(words), TABLE_WORDS):
+            found += self.encode_together(words[start:start + TABLE_WORDS])
+        return found
+
+    def encode_together(self, words: list[str]) -> list[bytes]:
+        """Fill the tables of several words at once and read their ids from them."""
         text = "".join(words)
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         offsets = np.cumsum([0, *map(len, words)])

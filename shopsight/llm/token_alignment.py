@@ -24,11 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.llm.piece_encoding import SPACE, PieceEncoder, text_slices
+from shopsight.llm.piece_encoding import SPACE, TABLE_WORDS, PieceEncoder, text_slices
 from shopsight.session import work_dir
 
 #: Characters of text whose distinct words are aligned together.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 23
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -86,6 +86,15 @@ class TokenAligner:
     def align(self, words: list[str]) -> AlignedWords:
         if self.tokenizer is None:
             self.load()
+        parts = [self.align_together(words[start:start + TABLE_WORDS])
+                 for start in range(0, max(len(words), 1), TABLE_WORDS)]
+        offsets = np.cumsum([0, *(len(p.links) for p in parts)])
+        return AlignedWords(
+            np.concatenate([p.counts for p in parts], axis=1), [g for p in parts for g in p.groups],
+            np.concatenate([p.links for p in parts]),
+            np.concatenate([[0], *(p.link_bounds[1:] + o for p, o in zip(parts, offsets))]))
+
+    def align_together(self, words: list[str]) -> AlignedWords:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         a_bounds = np.cumsum([0, *map(len, found)])
         a = np.fromiter((i for ids in found for i in ids), np.int64, a_bounds[-1])

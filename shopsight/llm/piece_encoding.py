@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 ALIVE = float("inf")
 #: Words whose ids a task remembers; beyond it the memory is emptied.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 #: Words whose tables are filled together.
-TABLE_WORDS = 50_000
+TABLE_WORDS = 25_000
 #: Characters of text in one batch of results.
 BATCH_CHARS = 1 << 21
 

@@ -28,7 +28,9 @@ from shopsight.llm.piece_encoding import SPACE, TABLE_WORDS, PieceEncoder, text_
 from shopsight.session import work_dir
 
 #: Characters of text whose distinct words are aligned together.
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
+#: Words in one row of the table that collects the counts of pairs.
+ROW_WORDS = 1 << 17
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -45,6 +47,12 @@ class AlignedWords:
     links: np.ndarray
     link_bounds: np.ndarray
 
+    def links_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The links of some of the words, and the bounds between the words."""
+        starts, sizes = self.link_bounds[words], np.diff(self.link_bounds)[words]
+        bounds = np.append(0, np.cumsum(sizes))
+        return self.links[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)], bounds
+
 
 class TokenAligner:
     """Aligns a byte-level tokenizer (A) with a merge-type piece model (B)."""
@@ -204,26 +212,35 @@ def rate_alignment(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
         return spark.read.parquet(f"{folder}/{name}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId() << 32
-        for k, (names, numbers, bounds, words) in enumerate(text_blocks(shared.value, batches)):
-            totals = [sums_between(c[numbers], bounds) for c in words.counts]
-            digests = []
-            for i, j in zip(bounds, bounds[1:]):
-                groups = ";".join(map(words.groups.__getitem__, numbers[i:j].tolist()))
-                digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
-            pairs, place = np.unique(words.links, return_inverse=True)
-            uses = np.bincount(numbers, minlength=len(words.groups))
-            uses = np.repeat(uses, np.diff(words.link_bounds))
-            pair_uses = np.bincount(place, weights=uses, minlength=len(pairs)).astype(np.int64)
-            columns = {"doc_id": pa.array(names, pa.int64()),
-                       **dict(zip(["n_a", "n_b", "n_groups", "n_links"], totals)),
-                       "groups_sha256": digests, "words": numbers, "word_bounds": bounds[1:],
-                       "links": place.astype(np.int32), "link_bounds": words.link_bounds[1:],
-                       "pairs": pairs, "uses": pair_uses}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part + k]), *(pa.array([v]) if not isinstance(v, pa.Array) else
-                                         pa.ListArray.from_arrays([0, len(v)], v)
-                                         for v in columns.values())], ["block", *columns])
+        block = TaskContext.get().partitionId() << 32
+        for names, numbers, bounds, words in text_blocks(shared.value, batches):
+            cuts = np.unique(np.searchsorted(bounds, np.arange(0, bounds[-1], ROW_WORDS)))
+            for low, high in zip(np.append(0, cuts[cuts > 0]), np.append(cuts[cuts > 0], len(names))):
+                if low < high:
+                    yield row(block, names[low:high], numbers[bounds[low]:bounds[high]],
+                              bounds[low:high + 1] - bounds[low], words)
+                    block += 1
+
+    def row(block: int, names: list, numbers: np.ndarray, bounds: np.ndarray, words: AlignedWords
+            ) -> pa.RecordBatch:
+        digests = []
+        for i, j in zip(bounds, bounds[1:]):
+            groups = ";".join(map(words.groups.__getitem__, numbers[i:j].tolist()))
+            digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+        used, local, uses = np.unique(numbers, return_inverse=True, return_counts=True)
+        links, link_bounds = words.links_of(used)
+        pairs, place = np.unique(links, return_inverse=True)
+        pair_uses = np.bincount(place, weights=np.repeat(uses, np.diff(link_bounds)),
+                                minlength=len(pairs)).astype(np.int64)
+        totals = [sums_between(c[numbers], bounds) for c in words.counts]
+        columns = {"doc_id": pa.array(names, pa.int64()),
+                   **dict(zip(["n_a", "n_b", "n_groups", "n_links"], totals)),
+                   "groups_sha256": pa.array(digests), "words": local.astype(np.int32),
+                   "word_bounds": bounds[1:], "links": place.astype(np.int32),
+                   "link_bounds": link_bounds[1:], "pairs": pairs, "uses": pair_uses}
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block]), *(pa.ListArray.from_arrays([0, len(v)], v) for v in columns.values())],
+            ["block", *columns])
 
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     blocks = stored(rows.mapInArrow(count, (

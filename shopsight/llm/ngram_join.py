@@ -233,17 +233,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.first("sketch").alias("sketch"), F.first("firsts").alias("firsts"))), "columns")
 
     fits = can_link(F.col("row"), F.col("other"), percent)
+    # Rows of columns are wide, so all that follows shares one shuffle of them.
+    by_code = columns.repartition("code")
     # The likeliest origin of the others has the fewest rare n-grams, so its ``firsts`` end last.
     origin = F.max(F.struct("row.late", F.col("row.reach") - F.col("row.n"), "row.last", "row")
                    ).getField("row")
-    origins = columns.groupBy("code").agg(origin.alias("other"))
+    origins = by_code.groupBy("code").agg(origin.alias("other"))
     # Several groups can meet in a crowded column; random members reach each of them.
-    crowded = columns.join(columns.groupBy("code").count().filter("count > 8").select("code"), "code")
+    crowded = by_code.join(columns.groupBy("code").count().filter("count > 8").select("code"), "code")
     members = crowded.groupBy("code").agg(*(
         F.max(F.struct(F.xxhash64("code", "row.set_code", F.lit(k)), "row")).getField("row")
         .alias(f"m{k}") for k in range(RANDOM_MEMBERS)))
     members = members.select("code", F.explode(F.array(*members.columns[1:])).alias("other"))
-    stars = stored(columns.join(origins, "code").unionByName(crowded.join(members, "code"))
+    stars = stored(by_code.join(origins, "code").unionByName(crowded.join(members, "code"))
                    .filter("row.set_code <> other.set_code").filter(fits)
                    .select(F.least("row.set_code", "other.set_code").alias("a"),
                            F.greatest("row.set_code", "other.set_code").alias("b"))
@@ -251,12 +253,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = stored(compare_sets(stars, docs, filled, width, percent), "links")
     roots = connected_components(links)
 
-    # Columns that still join different components.
-    placed = (columns.join(roots, F.col("row.set_code") == F.col("node"), "left")
-              .select("code", "row", F.coalesce("root", "row.set_code").alias("root")))
+    # Columns that still join different components: only their rows are moved whole.
+    placed = (columns.select("code", F.col("row.set_code").alias("set_code"))
+              .join(roots, F.col("set_code") == F.col("node"), "left")
+              .select("code", F.coalesce("root", "set_code").alias("root")))
     several = (placed.groupBy("code").agg(F.min("root").alias("_x"), F.max("root").alias("_y"))
                .filter("_x < _y").select("code"))
-    left = placed.join(several, "code")
+    left = (columns.join(several, "code", "left_semi")
+            .join(roots, F.col("row.set_code") == F.col("node"), "left")
+            .select("code", "row", F.coalesce("root", "row.set_code").alias("root")))
     right = left.select("code", F.col("row").alias("other"), F.col("root").alias("other_root"))
     rest = stored(left.join(right, (left["code"] == right["code"])
                             & (F.col("row.set_code") < F.col("other.set_code"))

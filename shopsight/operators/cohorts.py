@@ -111,3 +111,27 @@ def new_vs_returning_revenue(t: ShopTables) -> DataFrame:
         money("repeat_rev").alias("repeat_order_revenue"),
         pct("repeat_rev", F.col("first_rev") + F.col("repeat_rev"))
         .alias("repeat_revenue_share_pct"))
+
+
+def second_purchase_curve(t: ShopTables, as_of: date | str | None) -> DataFrame:
+    """Share of first-time buyers who return within how many days: ``days, at_risk, returned,
+    returned_share``.
+
+    A buyer with one order so far may still return, so they count as at risk up to ``as_of`` and no
+    longer (a Kaplan-Meier estimate). Orders are counted per customer and day first; after that no
+    window holds more rows than there are days.
+    """
+    end = as_of_date(as_of)
+    days = (completed_orders(t).filter(F.col("customer_id").isNotNull() & (F.col("order_date") <= end))
+            .groupBy("customer_id", "order_date").agg(F.count("*").alias("orders")))
+    first = Window.partitionBy("customer_id").orderBy("order_date")
+    second = F.when(F.col("orders") > 1, F.col("order_date")).otherwise(F.lead("order_date").over(first))
+    waits = (days.withColumns({"second": second, "k": F.row_number().over(first)}).filter("k = 1")
+             .groupBy(F.datediff(F.coalesce("second", end), "order_date").alias("days"))
+             .agg(F.count("*").alias("waits"), F.count("second").alias("returned")))
+    longest_first = Window.orderBy(F.desc("days"))
+    at_risk = F.sum("waits").over(longest_first)
+    stay = 1 - F.col("returned") / F.col("at_risk")
+    return (waits.withColumn("at_risk", at_risk).filter("returned > 0")
+            .select("days", "at_risk", "returned",
+                    (1 - F.product(stay).over(Window.orderBy("days"))).alias("returned_share")))

@@ -6,13 +6,14 @@ the models are Spark ML estimators, so training data never leaves the executors.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from shopsight.operators.rfm import scored_base
 from shopsight.session import work_dir
 from shopsight.sources.tables import ShopTables
 
-CHURN_FEATURES = ("recency_days", "frequency", "log_spend", "avg_order_value", "tenure_days",
+BUYER_FEATURES = ("recency_days", "frequency", "log_spend", "avg_order_value", "tenure_days",
                   "orders_90d", "orders_180d", "orders_365d", "account_age_days")
 
 
@@ -35,16 +36,11 @@ def stored_features(features: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def churn_training_set(t: ShopTables, cutoff: date | str, horizon_days: int = 180) -> DataFrame:
-    """One row per customer with a completed order on or before ``cutoff``: features and label.
-
-    Features use only orders dated on or before the cutoff and customer attributes. ``label`` is
-    1 when the customer places no completed order in the ``horizon_days`` after the cutoff.
-    """
+def buyer_features(t: ShopTables, cutoff: date | str) -> DataFrame:
+    """``customer_id`` and ``BUYER_FEATURES`` of each customer with a completed order on or before
+    ``cutoff``, from orders up to that date and customer attributes only."""
     cut = as_of_date(cutoff)
-    orders = completed_orders(t).filter(F.col("customer_id").isNotNull()
-                                        & F.col("order_date").isNotNull())
-    past = orders.filter(F.col("order_date") <= cut)
+    past = completed_orders(t).filter(F.col("customer_id").isNotNull() & (F.col("order_date") <= cut))
     age = F.datediff(cut, F.col("order_date"))
     per = past.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("frequency"),
@@ -53,12 +49,8 @@ def churn_training_set(t: ShopTables, cutoff: date | str, horizon_days: int = 18
         F.count_if(age < 365).alias("orders_365d"))
     spend = (net_lines(t, past).groupBy("customer_id")
              .agg(F.sum("net_revenue").alias("spend")))
-    future = (orders.filter((F.col("order_date") > cut)
-                            & (F.col("order_date") <= F.date_add(cut, horizon_days)))
-              .select("customer_id").distinct().withColumn("_returns", F.lit(1)))
     people = t.customers.select("customer_id", "registration_date")
     return (people.join(per, "customer_id").join(spend, "customer_id", "left")
-            .join(future, "customer_id", "left")
             .select("customer_id",
                     F.datediff(cut, "last").cast("double").alias("recency_days"),
                     F.col("frequency").cast("double").alias("frequency"),
@@ -71,8 +63,66 @@ def churn_training_set(t: ShopTables, cutoff: date | str, horizon_days: int = 18
                     F.col("orders_180d").cast("double").alias("orders_180d"),
                     F.col("orders_365d").cast("double").alias("orders_365d"),
                     F.coalesce(F.datediff(cut, "registration_date").cast("double"), F.lit(0.0))
-                    .alias("account_age_days"),
-                    F.when(F.col("_returns").isNull(), 1.0).otherwise(0.0).alias("label")))
+                    .alias("account_age_days")))
+
+
+def orders_after(t: ShopTables, cutoff: date | str, days: int) -> DataFrame:
+    """Completed orders of known customers in the ``days`` after ``cutoff``."""
+    cut = as_of_date(cutoff)
+    return completed_orders(t).filter(F.col("customer_id").isNotNull() & (F.col("order_date") > cut)
+                                      & (F.col("order_date") <= F.date_add(cut, days)))
+
+
+def churn_training_set(t: ShopTables, cutoff: date | str, horizon_days: int = 180) -> DataFrame:
+    """``buyer_features`` at ``cutoff`` with a label: 1 when the customer places no completed order
+    in the ``horizon_days`` after it."""
+    future = orders_after(t, cutoff, horizon_days).select("customer_id").distinct().withColumn(
+        "_returns", F.lit(1))
+    return (buyer_features(t, cutoff).join(future, "customer_id", "left")
+            .withColumn("label", F.when(F.col("_returns").isNull(), 1.0).otherwise(0.0))
+            .drop("_returns"))
+
+
+def spend_after(t: ShopTables, cutoff: date | str, days: int) -> DataFrame:
+    """``customer_id, spend`` from completed orders in the ``days`` after ``cutoff``."""
+    return (net_lines(t, orders_after(t, cutoff, days)).groupBy("customer_id")
+            .agg(F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("double").alias("spend")))
+
+
+def predicted_customer_value(t: ShopTables, cutoff: date = date(2024, 9, 30), horizon_days: int = 365
+                             ) -> DataFrame:
+    """What each buyer is expected to spend in the ``horizon_days`` after ``cutoff``:
+    ``customer_id, predicted_spend``.
+
+    The model learns from an earlier cutoff, ``horizon_days`` before, whose following spend is known
+    by ``cutoff``; nothing later is read. A few accounts spend a thousand times as much as others,
+    so trees learn the logarithm of spend, which ranks buyers well, and a factor for each group of
+    similar past spend brings the totals back to money. Nobody is expected to
+    spend less than nothing; without any earlier buyers to learn from, all are expected to spend 0.
+    """
+    earlier = cutoff - timedelta(days=horizon_days)
+    known = stored_features(
+        buyer_features(t, earlier).join(spend_after(t, earlier, horizon_days), "customer_id", "left")
+        .fillna(0.0, ["spend"])
+        .withColumn("label", F.log1p(F.greatest("spend", F.lit(0.0)))))
+    buyers = buyer_features(t, cutoff)
+    if known.isEmpty():
+        return buyers.select("customer_id", F.lit(0.0).alias("predicted_spend"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=list(BUYER_FEATURES), outputCol="features"),
+        RandomForestRegressor(numTrees=40, maxDepth=6, minInstancesPerNode=20, seed=42)]).fit(known)
+
+    def money_of(rows: DataFrame) -> DataFrame:
+        """Predictions as money before scaling, in groups that are scaled apart."""
+        return model.transform(rows).withColumns({
+            "raw": F.expm1("prediction"), "group": F.floor(F.col("log_spend") / 2)})
+
+    # One factor per group of past spend; a group that was not seen before gets the overall one.
+    scales = money_of(known).groupBy("group").agg(F.sum("spend").alias("spent"), F.sum("raw").alias("raw_sum"))
+    overall = scales.agg(F.sum("spent") / F.sum("raw_sum")).first()[0] or 0.0
+    factor = F.coalesce(F.try_divide("spent", "raw_sum"), F.lit(overall))
+    return (money_of(buyers).join(scales, "group", "left")
+            .select("customer_id", F.greatest(F.col("raw") * factor, F.lit(0.0)).alias("predicted_spend")))
 
 
 def holdout_flag(key: str = "customer_id", holdout_pct: int = 20, seed: int = 42):
@@ -89,7 +139,7 @@ def churn_propensity(t: ShopTables, cutoff: date | str = "2025-03-31",
     """
     data = stored_features(churn_training_set(t, cutoff, horizon_days)
                            .withColumn("held_out", holdout_flag()))
-    assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="_raw")
+    assembler = VectorAssembler(inputCols=list(BUYER_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     model = Pipeline(stages=[assembler, scaler, LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)])

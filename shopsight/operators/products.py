@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.functions.dates import as_of_date
+from shopsight.functions.dates import as_of_date, utc_date
 from shopsight.functions.money import money, pct, ratio
 from shopsight.functions.ranking import with_ntile
 from shopsight.operators.facts import distinct_lines, lines_of, net_lines
@@ -124,7 +124,7 @@ def product_velocity(t: ShopTables, as_of: date | str | None, high: int = 5,
     sums = (net_lines(t).filter(F.col("product_id").isNotNull())
             .groupBy("product_id")
             .agg(F.sum("quantity").alias("units"), F.sum("net_revenue").alias("revenue")))
-    days = F.datediff(as_of_date(as_of), F.to_date("created_at"))
+    days = F.datediff(as_of_date(as_of), utc_date("created_at"))
     base = (t.products.select("product_id", "product_name", "category",
                               days.cast("int").alias("days_since_launch"))
             .join(sums, "product_id", "left")

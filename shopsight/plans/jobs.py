@@ -11,9 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.operators import (approx, baskets, cohorts, customers, facts, feed, kpi,
+from shopsight.operators import (approx, baskets, cohorts, customers, deliveries, facts, feed, kpi,
                                  marketing, models, products, quality, rfm, sales)
-from shopsight.plans import accounts, merge, sales_mart, views
+from shopsight.plans import accounts, merge, sales_mart, shared_customers, views
 from shopsight.session import table_dir, work_dir
 from shopsight.sinks.versioned import commit, read_version
 from shopsight.sources.tables import load_tables
@@ -268,6 +268,10 @@ def status_funnel_by_month(spark: SparkSession, location: str) -> DataFrame:
     return feed.status_funnel_by_month(_t(spark, location))
 
 
+def orders_while_waiting(spark: SparkSession, location: str) -> DataFrame:
+    return deliveries.orders_while_waiting(_t(spark, location))
+
+
 # Data quality
 def table_counts(spark: SparkSession, location: str) -> DataFrame:
     return quality.table_counts(_t(spark, location))
@@ -304,6 +308,13 @@ def approx_top_products(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_top_products(_t(spark, location))
 
 
+def shared_subcategory_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Stores the monthly sketches of all history, then answers from them."""
+    root = work_dir(spark, "customer-sketches")
+    shared_customers.add_months(_t(spark, location), root, upto="9999-11")
+    return shared_customers.shared_customers(spark, root)
+
+
 # Models
 def churn_propensity_model(spark: SparkSession, location: str) -> DataFrame:
     return models.churn_propensity(_t(spark, location), CHURN_CUTOFF)
@@ -313,6 +324,10 @@ def customer_value_clusters(spark: SparkSession, location: str) -> DataFrame:
     return models.customer_value_clusters(_t(spark, location), AS_OF)
 
 
+def predicted_customer_value(spark: SparkSession, location: str) -> DataFrame:
+    return models.predicted_customer_value(_t(spark, location), YEAR_BEFORE)
+
+
 def next_month_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
     return models.next_month_revenue_forecast(_t(spark, location), AS_OF)
 
@@ -338,6 +353,10 @@ def discount_effect(spark: SparkSession, location: str) -> DataFrame:
     return sales.discount_effect(_t(spark, location))
 
 
+def second_purchase_curve(spark: SparkSession, location: str) -> DataFrame:
+    return cohorts.second_purchase_curve(_t(spark, location), AS_OF)
+
+
 def new_vs_returning_revenue(spark: SparkSession, location: str) -> DataFrame:
     return cohorts.new_vs_returning_revenue(_t(spark, location))
 

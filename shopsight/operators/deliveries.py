@@ -9,7 +9,7 @@ from shopsight.functions.dates import utc_date
 from shopsight.sources.tables import ShopTables
 
 ENDS = ("Completed", "Cancelled", "Returned")
-NEVER = F.lit("9999-12-31").cast("date")
+NEVER = "9999-12-31"
 
 
 def shipped_orders(t: ShopTables) -> DataFrame:
@@ -21,7 +21,7 @@ def shipped_orders(t: ShopTables) -> DataFrame:
     status, day = F.col("order_status"), utc_date("event_time")
     return (t.order_status_log.groupBy("order_id")
             .agg(F.min(F.when(status == "Shipped", day)).alias("shipped"),
-                 F.coalesce(F.min(F.when(status.isin(*ENDS), day)), NEVER).alias("ended"))
+                 F.coalesce(F.min(F.when(status.isin(*ENDS), day)), F.lit(NEVER).cast("date")).alias("ended"))
             .filter("shipped < ended"))
 
 

@@ -60,10 +60,6 @@ def apply_status_feed(headers: DataFrame, feed: DataFrame, keep: tuple[str, ...]
                     "status_changed_at", *keep))
 
 
-def apply_status_feed_tables(t: ShopTables) -> DataFrame:
-    return apply_status_feed(t.order_headers, t.order_status_log)
-
-
 def late_event_audit(t: ShopTables, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC arrival date: distinct events, events later than an hour, worst lateness (s)."""
     events = t.order_status_log.select("event_id", "event_time", "ingested_at").distinct()

@@ -253,7 +253,8 @@ def channel_acquired_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 # Status feed
 def apply_status_feed(spark: SparkSession, location: str) -> DataFrame:
-    return merge.store_current_statuses(_t(spark, location), work_dir(spark, "orders"))
+    return merge.store_current_statuses(_t(spark, location),
+                                        table_dir(spark, "orders", location))
 
 
 def late_event_audit(spark: SparkSession, location: str) -> DataFrame:

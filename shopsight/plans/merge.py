@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.operators import quality
-from shopsight.operators.feed import apply_status_feed
-from shopsight.sinks.versioned import commit, has_token, read_version
+from shopsight.operators.feed import latest_event_key
+from shopsight.sinks.versioned import commit, has_token, last_commit, read_version, table_state
 from shopsight.sources.schemas import ORDER_HEADERS, ORDER_ITEMS
 from shopsight.sources.tables import ShopTables
 
@@ -50,8 +50,9 @@ def apply_feed_in_place(spark: SparkSession, table_root: str, feed: DataFrame,
                         feed_id: str) -> int | None:
     """Update the stored order snapshot with the feed's current statuses.
 
-    Adds or refreshes ``status_changed_at``; orders without events keep their status. Rerunning
-    with the same feed changes nothing.
+    Feeds may come in parts and in any order: each order keeps its current event
+    (``status_changed_at``, ``status_event_id``), and a new event only replaces it if it is later.
+    Orders without events keep their status. Rerunning with the same feed changes nothing.
     """
     if has_token(spark, table_root, feed_id):
         return None
@@ -59,10 +60,18 @@ def apply_feed_in_place(spark: SparkSession, table_root: str, feed: DataFrame,
     if current is None:
         raise ValueError(f"no committed order table at {table_root}")
     header_cols = [f.name for f in ORDER_HEADERS.fields]
-    applied = apply_status_feed(current.select(*header_cols), feed,
-                                keep=tuple(c for c in header_cols if c not in
-                                           ("order_id", "order_status")))
-    updated = applied.select(*[F.col(c) for c in header_cols], "status_changed_at")
+    events = feed.select("event_id", "order_id", "order_status", "event_time")
+    if "status_event_id" in current.columns:
+        events = events.unionByName(current.filter("status_event_id is not null").select(
+            F.col("status_event_id").alias("event_id"), "order_id", "order_status",
+            F.col("status_changed_at").alias("event_time")))
+    best = events.groupBy("order_id").agg(F.max(latest_event_key()).alias("_best"))
+    status = F.when(F.col("_best").isNotNull(), F.col("_best.order_status")).otherwise(
+        F.col("order_status"))
+    updated = (current.select(*header_cols).join(best, "order_id", "left")
+               .withColumn("order_status", status)
+               .select(*header_cols, F.col("_best.event_time").alias("status_changed_at"),
+                       F.col("_best.event_id").alias("status_event_id")))
     return commit(updated, table_root, token=feed_id)
 
 
@@ -92,10 +101,15 @@ def store_checked_lines(t: ShopTables, clean_root: str, quarantine_root: str) ->
 
 
 def store_current_statuses(t: ShopTables, table_root: str) -> DataFrame:
-    """Store the order snapshot if it is not there yet, update it from the feed, and return
-    ``order_id, order_status, status_changed_at`` from the stored table."""
+    """Store the order snapshot unless it is there already, update it from the feed unless that was
+    applied already, and return ``order_id, order_status, status_changed_at`` from the stored table.
+    """
     spark = t.order_headers.sparkSession
-    if not has_token(spark, table_root, "snapshot"):
-        commit(t.order_headers, table_root, token="snapshot")
-    apply_feed_in_place(spark, table_root, t.order_status_log, "feed")
+    snapshot, last = table_state(t.order_headers), last_commit(spark, table_root)
+    base = last["token"].split("/")[0] if last else ""
+    if not base.startswith(snapshot):
+        base = f"{snapshot}-{last['version'] if last else 0}"
+        commit(t.order_headers, table_root, token=base)
+    apply_feed_in_place(spark, table_root, t.order_status_log,
+                        f"{base}/{table_state(t.order_status_log)}")
     return read_version(spark, table_root).select("order_id", "order_status", "status_changed_at")

@@ -2,8 +2,9 @@
 
 Each report goes to ``<root>/<report>/as_of=<date>/`` with a header line and ``NULL`` for
 missing values. After a report's folder is fully written, a row is appended to the suite's
-completion log (``<root>/_completed``); a restarted run skips the reports logged for that date
-and rewrites any folder that was left half-written.
+completion log (``<root>/_completed``) with the state of the tables that it was made from. A
+restarted run skips the reports logged for that date and state, and rewrites any folder that was
+left half-written; once a table has changed, all reports are made anew.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ from shopsight.plans.jobs import AS_OF
 from shopsight.session import table_dir
 from shopsight.operators.facts import materialize_completed_lines
 from shopsight.sinks.export import export_report
+from shopsight.sinks.versioned import table_state
+from shopsight.sources.schemas import TABLE_NAMES
 from shopsight.sources.tables import ShopTables, load_tables
 
-LOG_SCHEMA = "report_name string, as_of date, rows_written bigint, finished_at timestamp"
+LOG_SCHEMA = ("report_name string, as_of date, rows_written bigint, finished_at timestamp, "
+              "table_state string")
 
 Report = Callable[[ShopTables, date], DataFrame]
 
@@ -76,8 +80,10 @@ def run_report_suite(t: ShopTables, root: str, as_of: date,
     """Run and export every report for ``as_of``; returns ``report_name, rows_written``."""
     spark = t.customers.sparkSession
     reports = reports if reports is not None else REPORTS
+    state = table_state(*(t.table(name) for name in TABLE_NAMES))
     done = {r["report_name"] for r in completed(spark, root)
-            .filter(F.col("as_of") == F.lit(as_of)).select("report_name").collect()}
+            .filter((F.col("as_of") == F.lit(as_of)) & (F.col("table_state") == state))
+            .select("report_name").collect()}
     todo = [name for name in reports if name not in done]
     if not todo:
         return _written(spark, root, as_of, reports)
@@ -88,7 +94,7 @@ def run_report_suite(t: ShopTables, root: str, as_of: date,
     def run(name: str) -> None:
         rows = export_report(reports[name](shared, as_of), report_path(root, name, as_of))
         finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = spark.createDataFrame([(name, as_of, rows, finished)], LOG_SCHEMA).coalesce(1)
+        entry = spark.createDataFrame([(name, as_of, rows, finished, state)], LOG_SCHEMA).coalesce(1)
         with log_lock:  # appends to one folder must not overlap
             entry.write.mode("append").parquet(f"{root.rstrip('/')}/_completed")
 

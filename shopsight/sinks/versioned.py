@@ -14,6 +14,7 @@ Old versions are kept; removing them is left to the storage's retention policy.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -50,8 +51,17 @@ def last_commit(spark: SparkSession, root: str) -> dict | None:
     return row[0].asDict() if row else None
 
 
-def committed_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return commit_log(spark, root).select("token").distinct()
+def table_state(*tables: DataFrame) -> str:
+    """A short text that changes when any row of the tables does, whatever their order.
+
+    It takes one scan of each table and lets a job tell whether stored results are still current.
+    """
+    state = hashlib.sha256()
+    for table in tables:
+        # The sum of hashes is exact, so the order of rows and tasks does not matter.
+        rows = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))).first()
+        state.update(f"{table.columns} {rows[0]} {rows[1]};".encode())
+    return state.hexdigest()[:16]
 
 
 def has_token(spark: SparkSession, root: str, token: str) -> bool:

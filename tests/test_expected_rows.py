@@ -87,6 +87,11 @@ def test_stored_statuses_follow_the_feed_once(spark, scratch):
     for _ in range(2):
         found = merge.store_current_statuses(t, scratch + "/orders")
         assert sorted(tuple(r)[:2] for r in found.collect()) == [(1, "Shipped"), (2, "Pending")]
+    more = t.replace(order_headers=shop(spark, order_headers=[order(1, "Pending"), order(3, "Pending")])
+                     .order_headers)
+    for tables, rows in ((more, [(1, "Shipped"), (3, "Pending")]), (t, [(1, "Shipped"), (2, "Pending")])):
+        found = merge.store_current_statuses(tables, scratch + "/orders")
+        assert sorted(tuple(r)[:2] for r in found.collect()) == rows
 
 
 def test_synthetic_orders_refer_to_the_written_tables(spark, sf0001, scratch):

@@ -84,6 +84,20 @@ def test_feed_in_place_matches_batch_apply_and_reruns_cleanly(spark, scratch, sf
     assert sorted(read_version(spark, root).collect()) == sorted(once.collect())
 
 
+def test_feed_in_parts_gives_the_result_of_the_whole_feed(spark, scratch, sf0001):
+    headers = read_table(spark, sf0001, "order_headers")
+    feed = read_table(spark, sf0001, "order_status_log")
+    late, early = feed.filter("event_id % 3 = 0"), feed.filter("event_id % 3 > 0")
+    expected = sorted(apply_status_feed(headers, feed).collect())
+    for name, parts in (("a", [late, early]), ("b", [early, late, early])):
+        root = f"{scratch}/{name}"
+        commit(headers, root, token="snapshot")
+        for k, part in enumerate(parts):
+            apply_feed_in_place(spark, root, part, f"part-{k}")
+        stored = read_version(spark, root).select("order_id", "order_status", "status_changed_at")
+        assert sorted(stored.collect()) == expected
+
+
 def test_feed_ties_break_by_stage_then_event_id(spark):
     headers = spark.createDataFrame(
         [(1, 1, dt.date(2025, 1, 1), None, "Pending", None, None, TS),

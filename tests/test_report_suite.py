@@ -52,3 +52,14 @@ def test_restart_skips_finished_reports_and_redoes_partial_ones(spark, scratch,
     log = completed(spark, scratch).groupBy("report_name").agg(F.count(F.lit(1)).alias("n"))
     assert {r["report_name"]: r["n"] for r in log.collect()} == {n: 1 for n in SUBSET}
     assert "stale" not in _text(str(partial))
+
+
+def test_changed_tables_lead_to_new_reports(spark, scratch, sf0001):
+    t = load_tables(spark, sf0001)
+    only = {"business_summary": SUBSET["business_summary"]}
+    run_report_suite(t, scratch, AS_OF, only)
+    before = _text(report_path(scratch, "business_summary", AS_OF))
+    run_report_suite(t.replace(order_headers=t.order_headers.filter("order_id % 2 = 0")), scratch, AS_OF,
+                     only)
+    assert _text(report_path(scratch, "business_summary", AS_OF)) != before
+    assert completed(spark, scratch).count() == 2

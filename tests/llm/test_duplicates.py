@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -11,7 +12,7 @@ from shopsight.llm.components import connected_components
 from shopsight.llm.line_runs import remove_line_runs
 from shopsight.llm.ngram_join import keep_one_of_each_group, near_duplicates
 from shopsight.llm.repeated_windows import remove_repeats
-from tests.llm.rows import frame, odd_corpus, ordered
+from tests.llm.rows import frame, odd_corpus, ordered, prose
 
 LAST = 2**63 - 1
 
@@ -68,6 +69,21 @@ def test_near_duplicates_match_brute_force(spark, width, percent):
     assert ordered(found) == ordered(jaccard_groups(rows, width, percent))
 
 
+def test_passages_that_dozens_of_different_texts_share(spark):
+    """Crowded n-grams: several groups and many strangers meet in the same ones."""
+    rng = random.Random(12)
+    passage, rows = prose(rng, 40), []
+    for group in range(6):
+        base = prose(rng, rng.randrange(8, 60))
+        for copy in range(8):
+            words = base.split(" ")
+            words[rng.randrange(len(words))] = f"new{copy}"
+            rows.append((100 * group + copy, passage + " " + " ".join(words), "a"))
+    rows += [(1000 + k, prose(rng, rng.randrange(5, 30)) + " " + passage, "b") for k in range(40)]
+    found = near_duplicates(frame(spark, rows)).collect()
+    assert ordered(found) == ordered(jaccard_groups(rows, 5, 80))
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = keep_one_of_each_group(frame(spark, odd_corpus()))
     ids = [r.doc_id for r in kept.collect()]
@@ -84,7 +100,7 @@ def test_components_of_a_long_path(spark):
 
 def cut_lines(rows, run, words):
     def code(line):
-        return line.strip(" ").lower()
+        return line.strip(" \t\v\f\r").lower()
 
     docs = sorted({(i is None, i or 0, t) for i, t, _ in rows if t is not None})
     seen, gone = set(), {}
@@ -123,6 +139,12 @@ def test_line_runs_match_brute_force(spark):
         assert sum(r[2] for r in found) > 10
 
 
+def test_tabs_and_other_line_ends_do_not_hide_a_copy(spark):
+    lines = ["first line", "second line", "third line", "fourth line"]
+    rows = [(1, "\n".join(lines), "a"), (2, "\r\n".join(lines), "a"), (3, "\t" + "\n\t".join(lines), "a")]
+    assert [r.n_removed for r in remove_line_runs(frame(spark, rows)).orderBy("doc_id").collect()] == [0, 4, 4]
+
+
 def test_long_lines_and_copies_of_short_texts_go(spark):
     passage = " ".join(f"word{i}" for i in range(50))
     rows = [(1, "one\n" + passage, "a"), (2, passage + "\nother", "a"), (3, "short text\nend", "a"),

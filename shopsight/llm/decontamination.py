@@ -18,6 +18,8 @@ from shopsight.llm.columns import let
 MASKS = ("1010011", "1100101", "11101")
 #: Items with fewer words must be quoted exactly.
 LEAST_WORDS = 8
+#: Items with fewer words say little, so only a whole line that equals one counts.
+LEAST_WITHIN_LINE = 4
 #: Most seed rows (at most 100 bytes each) that are broadcast; a larger benchmark is shuffled.
 MOST_BROADCAST = 500_000
 
@@ -53,12 +55,19 @@ def longest_agreement(equal: Column, width: int, least: int) -> Column:
                                           lambda a, x: a + x) >= least)
 
 
+def find_lines(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, item_id, n_equal_words`` for lines that have just the words of an item."""
+    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    return (lines.select("doc_id", normal_words(F.col("line")).alias("item")).join(items, "item")
+            .select("doc_id", "item_id", F.size("item")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 12, least: int = 9) -> DataFrame:
     """Benchmark passages found in documents: ``doc_id, item_id, n_equal_words``.
 
     A passage leaks if, for some alignment of the two texts, ``least`` of ``width`` neighbouring
     words are equal (all but a quarter of the words of a shorter item, and all of them if it has fewer
-    than 8). An item of a single word is thus found wherever that word stands.
+    than 8). An item of fewer than 4 words leaks only where it is a whole line of the document.
     Null texts and items hold nothing; repeated rows and items give one row per pair of ids; other
     columns are ignored; without documents or items there are no rows.
     """
@@ -66,6 +75,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 12, least: in
              .filter(F.size("item") > 0))
     short = sorted(r.n for r in items.select(F.size("item").alias("n")).distinct()
                    .filter(F.col("n") < LEAST_WORDS).collect())
+    tiny = [n for n in short if n < LEAST_WITHIN_LINE]
+    as_lines = find_lines(docs, items.filter(F.size("item") < LEAST_WITHIN_LINE)) if tiny else None
+    short = short[len(tiny):]
     whole = [F.when((F.col("n_item") == n) & (F.col("place") == 0), seed_of("1" * n)) for n in short]
     parts = [F.when(F.col("n_item") >= LEAST_WORDS, seed_of(m)) for m in MASKS]
     seeds = (word_windows(items.select("item_id", F.size("item").alias("n_item"),
@@ -101,8 +113,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 12, least: in
     leaked = F.when(F.size("item") < LEAST_WORDS, n_equal == F.size("item")).when(
         F.size("item") < width, n_equal >= F.ceil(F.size("item") * 0.75)).otherwise(
         longest_agreement(F.col("equal"), width, least))
-    return (compared.filter(leaked).groupBy("doc_id", "item_id")
-            .agg(F.max(n_equal).alias("n_equal_words")))
+    found = compared.filter(leaked).select("doc_id", "item_id", n_equal.alias("n_equal_words"))
+    if as_lines is not None:
+        found = found.union(as_lines)
+    return found.groupBy("doc_id", "item_id").agg(F.max("n_equal_words").alias("n_equal_words"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

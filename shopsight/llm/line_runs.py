@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from shopsight.llm.columns import let
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACES = " \t\v\f\r"
 
 
 def line_codes(text: Column) -> Column:
     """``place, code, words`` of every line that is not blank; outer white space and case don't count."""
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1),
-                        lambda x, i: F.struct(i.alias("place"), F.xxhash64(F.lower(F.trim(x)))
+                        lambda x, i: F.struct(i.alias("place"), F.xxhash64(F.lower(F.trim(x, F.lit(SPACES))))
                                               .alias("code"), F.regexp_count(x, F.lit(WORD))
                                               .alias("words")))
     return F.filter(lines, lambda x: x["words"] > 0)

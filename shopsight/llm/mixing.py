@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total_per
     common clock stands at 1: the documents that finish by then are the mix. Times are read at a
     document's middle, which brings each source within half a document of its target.
 
-    A null text has no words and is never taken. Documents without a source form a source of their
+    A null text has no words and is never taken; ``finish`` is null in a source without words. Documents without a source form a source of their
     own. Repeated rows are documents of their own. The order depends only on ids and ``seed``, so
     reruns agree. Other columns are ignored; no rows give no rows.
     """
@@ -88,13 +88,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total_per
     queued = (rows.withColumn("_ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(parts, F.expr("source <=> _source and _block = _part")))
     middle = F.col("_before") + F.col("_ahead") + F.col("size") / 2
-    rounds = F.floor((F.col("target") - middle) / F.col("source_size")) + 1
+    rounds = F.floor(F.try_divide(F.col("target") - middle, "source_size")) + 1
     times = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(most_rounds), rounds))
                    ).otherwise(0).cast("int")
     return (queued.withColumn("times", times)
             .select("doc_id", "source", *(["row"] if keep_row else []), "size", "source_size", "target", "times",
                     (F.col("size") * F.col("times")).alias("taken"),
-                    (middle / F.col("target")).alias("finish")))
+                    F.try_divide(middle, "target").alias("finish")))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:

@@ -98,8 +98,8 @@ def rate_quality(docs: DataFrame, most_docs: int = 20, least_left: float = 0.5)
     n_boilerplate_words, kept, text``. The base rules fail a text with fewer than 20 words or with
     more than 30 % of them in repeated windows of 8 words. A line is boilerplate if more than
     ``most_docs`` different documents of its host hold it, however large the host is. ``text`` is
-    what is left without such lines; it is kept if it passes the base rules and has at least
-    ``least_left`` of the document's words. The measures are those of the whole document.
+    what is left without such lines; a document is kept if it and this text both pass the base rules
+    and the text has at least ``least_left`` of its words. The measures are those of the whole document.
 
     A null text has no words, fails and stays null; documents without a source count as one host;
     repeated rows stay; other columns are ignored; no rows give no rows.
@@ -128,5 +128,5 @@ def rate_quality(docs: DataFrame, most_docs: int = 20, least_left: float = 0.5)
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (F.col("n_words") - left).alias("n_boilerplate_words"),
-        (~failed & (left >= least_left * F.col("n_words"))).alias("kept"),
+        (~F.col("base_failed") & ~failed & (left >= least_left * F.col("n_words"))).alias("kept"),
         F.col("clean").alias("text"))

@@ -59,15 +59,17 @@ def cheapest_flow(supply: Sequence[int], demand: Sequence[int],
     return [(i, j, flow[i][j]) for i in range(n) for j in range(m) if flow[i][j]]
 
 
-def even_capacities(total: int, shards: int) -> list[int]:
-    return [total * (k + 1) // shards - total * k // shards for k in range(shards)]
-
-
 def source_shard(shards: int = 16) -> Column:
     """A layout by source: simple, but as uneven as the sources."""
     return F.pmod(F.crc32(F.coalesce("source", F.lit("")).cast("binary")), F.lit(shards)).cast("int")
 
 
+def file_shard(shards: int = 16) -> Column:
+    """The present layout of documents read from files: file n belongs to shard n modulo ``shards``."""
+    number = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    return F.pmod(number.try_cast("int"), F.lit(shards))
+
+
 def reshard(docs: DataFrame, old_shard: Column, capacities: Sequence[int] | int = 16) -> DataFrame:
     """Give every document its new shard: the columns of ``docs`` and ``size, old_shard, shard, slot``.
 
@@ -75,7 +77,8 @@ def reshard(docs: DataFrame, old_shard: Column, capacities: Sequence[int] | int
     that each new shard should hold in proportion, or a number of equal shards; more shards than
     before are new ones, fewer mean that the last ones are emptied. A document's size is that of
     its UTF-8 text plus 1, so null and empty texts take part. A shard misses its capacity by about
-    half a small document per transfer. ``slot`` numbers the documents of a shard from 0.
+    half a small document per transfer. ``slot`` numbers the documents of a shard from 0, in random
+    order.
 
     Repeated rows and rows without an id are placed like all others; columns of ``docs`` with the
     names of new ones are replaced; no rows give no rows. Reruns agree.
@@ -117,7 +120,7 @@ def reshard(docs: DataFrame, old_shard: Column, capacities: Sequence[int] | int
     ahead = F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = (rows.withColumn("_ahead", ahead).join(parts.drop("_sum"), part)
               .withColumn("shard", shard.cast("int")))
-    return with_slots(placed, part).drop("_class", "_part", "_order", "_ahead", "_before")
+    return with_slots(placed, ["_part"]).drop("_class", "_part", "_order", "_ahead", "_before")
 
 
 def with_slots(placed: DataFrame, part: list[str]) -> DataFrame:

@@ -49,6 +49,13 @@ def test_every_source_comes_near_its_target(spark):
     assert ordered(again) == ordered(found)
 
 
+def test_a_source_without_words_gives_nothing(spark):
+    rows = [(1, "one two three", "a"), (2, "", "b"), (3, None, "b")]
+    found = mix_sources(frame(spark, rows)).collect()
+    assert {r.doc_id: (r.taken, r.finish is None) for r in found} == {1: (6, False), 2: (0, True),
+                                                                     3: (0, True)}
+
+
 def test_mixed_documents_are_whole_rows(spark):
     docs = frame(spark, odd_corpus())
     mix = mixed_documents(docs)
@@ -96,6 +103,23 @@ def test_shards_become_even(spark, tmp_path):
     assert reshard(frame(spark, []), source_shard(4)).count() == 0
 
 
+def test_shards_of_a_mix_hold_every_source(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(k, prose(rng, rng.choice([5, 20, 80])), rng.choice("aaab")) for k in range(4000)]
+    docs = frame(spark, rows).withColumn("slot", F.lit("x"))
+    mixed_documents(docs).write.parquet(str(tmp_path / "mix"))
+    mix = spark.read.parquet(str(tmp_path / "mix"))
+    found = dict(STAGES)["shards"](spark, mix, "")
+    assert found.columns == [c for c in docs.columns if c not in ("shard", "slot")] + ["shard", "slot"]
+    assert found.filter("size <> 7").isEmpty()  # the corpus's own column
+    words = F.sum(F.size(F.split("text", " ")))
+    share = {r.source: r.n for r in mix.groupBy("source").agg(words.alias("n")).collect()}
+    expected = share["b"] / sum(share.values())
+    shards = found.groupBy("shard").agg(F.sum(F.when(F.col("source") == "b", F.size(F.split("text", " "))))
+                                        .alias("b"), words.alias("n")).collect()
+    assert len(shards) == 16 and all(abs(r.b / r.n - expected) < 0.15 for r in shards)
+
+
 def test_stages_keep_the_columns_and_take_effect(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     assert [name for name, _ in STAGES] == ["toxicity", "near duplicates", "benchmark leaks",

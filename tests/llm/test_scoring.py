@@ -205,7 +205,7 @@ def test_leaks_survive_replaced_words(spark):
 
 def test_no_passage_within_the_rule_is_missed(spark):
     words = [f"word{i}" for i in range(12)]
-    lengths = {12: 3, 11: 2, 8: 2, 7: 0, 3: 0, 1: 0}
+    lengths = {12: 3, 11: 2, 8: 2, 7: 0, 5: 0, 4: 0}
     benchmark = spark.createDataFrame([(n, " ".join(f"n{n}{w}" for w in words[:n])) for n in lengths],
                                       "item_id long, text string")
     rows, expected = [], set()
@@ -216,3 +216,21 @@ def test_no_passage_within_the_rule_is_missed(spark):
                                                      in enumerate(words[:n])) + " it is", "a"))
     rows.append((len(rows), " ".join(f"n7{w}" for w in words[:6]), "a"))
     assert {tuple(r) for r in find_leaks(frame(spark, rows), benchmark).collect()} == expected
+
+
+def test_tiny_items_leak_only_as_whole_lines(spark):
+    items = spark.createDataFrame([(1, "Yes"), (2, "red green blue"), (3, "one two three four")],
+                                  "item_id long, text string")
+    rows = [(1, "yes it is", "a"), (2, "well\nYes.\nno", "a"), (3, "red green blue sky", "a"),
+            (4, "Red, green, blue", "b"), (5, "so one two three four it is", "b"), (6, None, "b")]
+    found = find_leaks(frame(spark, rows), items).collect()
+    assert ordered(found) == [(2, 1, 1), (4, 2, 3), (5, 3, 4)]
+
+
+def test_no_failed_document_is_kept(spark):
+    boilerplate = " ".join(["buy now and save"] * 12)
+    rng = random.Random(3)
+    rows = [(i, boilerplate + "\n" + prose(rng, 60), "shop") for i in range(30)] + odd_corpus()
+    found = rate_quality(frame(spark, rows)).collect()
+    assert any(r.base_failed and r.n_boilerplate_words for r in found) and any(r.kept for r in found)
+    assert not any(r.base_failed and r.kept for r in found)

@@ -3,17 +3,20 @@
 Toxic documents go, one document of every group of near duplicates stays, documents that hold
 benchmark passages go, sources are mixed to their target weights, and the mix is put into even
 shards. Every stage reads what the one before it has written.
+
+Texts that are null or empty pass the filters and are left out of the mix, which counts words.
+Rows without an id are never near duplicates or leaks. Of repeated rows one stays. Other columns
+are carried along, and no documents give no rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopsight.llm.decontamination import decontaminate
 from shopsight.llm.mixing import mixed_documents
 from shopsight.llm.ngram_join import keep_one_of_each_group
-from shopsight.llm.sharding import reshard, source_shard
+from shopsight.llm.sharding import file_shard, reshard
 from shopsight.llm.toxicity import drop_toxic
 from shopsight.session import work_dir
 
@@ -39,8 +42,15 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def evenly_sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` (16 of equal size, moved from a layout by source) and ``slot``."""
-    return reshard(docs, source_shard(16), 16).select(*docs.columns, F.col("shard"), F.col("slot"))
+    """Add ``shard`` (16 of equal size, moved from the files of the mix) and ``slot``.
+
+    Each file holds all sources in their shares, and so does each shard. Columns that have these
+    names already are replaced; ``size`` and ``old_shard`` are kept.
+    """
+    kept = {f"_{c}": c for c in ("size", "old_shard") if c in docs.columns}
+    moved = reshard(docs.withColumnsRenamed({c: k for k, c in kept.items()}), file_shard(16), 16)
+    names = [c for c in docs.columns if c not in ("shard", "slot")]
+    return moved.drop(*kept.values()).withColumnsRenamed(kept).select(*names, "shard", "slot")
 
 
 STAGES = [

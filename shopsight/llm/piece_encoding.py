@@ -31,7 +31,7 @@ ALIVE = float("inf")
 #: Words whose ids a task remembers; beyond it the memory is emptied.
 REMEMBERED_WORDS = 600_000
 #: Words whose tables are filled together.
-TABLE_WORDS = 25_000
+TABLE_WORDS = 8_000
 #: Characters of text in one batch of results.
 BATCH_CHARS = 1 << 21
 

@@ -11,12 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.operators import (approx, baskets, cohorts, customers, deliveries, facts, feed, kpi,
-                                 marketing, models, products, quality, rfm, sales)
+from shopsight.operators import (approx, baskets, channels, cohorts, customers, deliveries, facts, feed,
+                                 kpi, marketing, models, people, products, quality, residence,
+                                 restatement, rfm, sales, sequences)
 from shopsight.plans import accounts, merge, sales_mart, shared_customers, views
 from shopsight.session import table_dir, work_dir
 from shopsight.sinks.versioned import commit, read_version
-from shopsight.sources.tables import load_tables
+from shopsight.sources.tables import load_tables, read_table
 
 AS_OF = date(2025, 9, 30)
 CHURN_CUTOFF = date(2025, 3, 31)
@@ -385,6 +386,34 @@ def daily_order_backlog(spark: SparkSession, location: str) -> DataFrame:
     return feed.daily_order_backlog(read_version(spark, root, version=version), AS_OF)
 
 
+def channel_revenue_credit(spark: SparkSession, location: str) -> DataFrame:
+    return channels.channel_revenue_credit(_t(spark, location))
+
+
+def purchase_sequences(spark: SparkSession, location: str) -> DataFrame:
+    return sequences.purchase_sequences(_t(spark, location))
+
+
+def revenue_restatement(spark: SparkSession, location: str) -> DataFrame:
+    return restatement.revenue_restatement(_t(spark, location), AS_OF)
+
+
+def revenue_by_residence(spark: SparkSession, location: str) -> DataFrame:
+    """Stores the address history of every customer and looks up each order's state in it."""
+    t, root = _t(spark, location), table_dir(spark, "address-history", location)
+    moves = read_table(spark, location, "customer_moves")
+    version = commit(residence.address_history(t.customers, moves), root)
+    return residence.revenue_by_residence(t, read_version(spark, root, version=version))
+
+
+def match_taken_over_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Stores which person each account belongs to and lists people with several accounts."""
+    root = table_dir(spark, "account-owners", location)
+    version = commit(people.account_owners(read_table(spark, location, "customers"),
+                                           read_table(spark, location, "partner_customers")), root)
+    return people.shared_accounts(read_version(spark, root, version=version))
+
+
 # Stored tables and views for other users
 def merge_duplicate_customers(spark: SparkSession, location: str) -> DataFrame:
     return accounts.merge_duplicate_customers(_t(spark, location),

@@ -93,6 +93,30 @@ SCHEMAS: dict[str, T.StructType] = {
     "customer_acquisition": CUSTOMER_ACQUISITION,
 }
 
+# Tables about people that only some jobs read.
+PEOPLE_SCHEMAS: dict[str, T.StructType] = {
+    "customer_moves": T.StructType([
+        T.StructField("move_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("moved_on", T.DateType()),
+        T.StructField("reported_at", T.TimestampType()),
+        T.StructField("old_city", T.StringType()),
+        T.StructField("old_state", T.StringType()),
+        T.StructField("new_city", T.StringType()),
+        T.StructField("new_state", T.StringType()),
+    ]),
+    "partner_customers": T.StructType([
+        T.StructField("partner_customer_id", T.LongType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("birth_date", T.DateType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("registered_at", T.TimestampType()),
+    ]),
+}
+
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 # The key column of each table (its first column).

@@ -11,7 +11,7 @@ from dataclasses import dataclass, fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.sources.schemas import SCHEMAS
+from shopsight.sources.schemas import PEOPLE_SCHEMAS, SCHEMAS
 
 COMPLETED = "Completed"
 
@@ -48,7 +48,7 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one shop table with its declared schema."""
-    reader = spark.read.schema(SCHEMAS[name]).format(fmt)
+    reader = spark.read.schema((SCHEMAS | PEOPLE_SCHEMAS)[name]).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(table_path(location, name, fmt))

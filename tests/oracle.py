@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-from shopsight.sources.schemas import TABLE_NAMES
+from shopsight.sources.schemas import PEOPLE_SCHEMAS, TABLE_NAMES
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "shopsight" / "operators" / "sql"
 
@@ -21,7 +21,7 @@ def reference_sql(name: str) -> str:
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *PEOPLE_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values))[bounds])
 
 
+def packed(values: np.ndarray) -> bytes:
+    """32-bit numbers, compressed byte plane by byte plane: small ones take little room."""
+    planes = np.ascontiguousarray(values, np.int32).view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(np.int32)
+
+
 @dataclass
 class AlignedWords:
     """Words with their tokens and links; ``links`` are pairs ``b << 32 | a`` of ids."""
@@ -235,19 +247,20 @@ def rate_alignment(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
         totals = [sums_between(c[numbers], bounds) for c in words.counts]
         columns = {"doc_id": pa.array(names, pa.int64()),
                    **dict(zip(["n_a", "n_b", "n_groups", "n_links"], totals)),
-                   "groups_sha256": pa.array(digests), "words": local.astype(np.int32),
-                   "word_bounds": bounds[1:], "links": place.astype(np.int32),
-                   "link_bounds": link_bounds[1:], "pairs": pairs, "uses": pair_uses}
+                   "groups_sha256": pa.array(digests), "word_bounds": bounds[1:], "pairs": pairs,
+                   "uses": pair_uses}
+        numbers_of = {"words": local, "links": place, "link_counts": np.diff(link_bounds)}
         return pa.RecordBatch.from_arrays(
-            [pa.array([block]), *(pa.ListArray.from_arrays([0, len(v)], v) for v in columns.values())],
-            ["block", *columns])
+            [pa.array([block]), *(pa.array([packed(v)]) for v in numbers_of.values()),
+             *(pa.ListArray.from_arrays([0, len(v)], v) for v in columns.values())],
+            ["block", *numbers_of, *columns])
 
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     blocks = stored(rows.mapInArrow(count, (
-        "block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, "
-        "n_links array<long>, groups_sha256 array<string>, words array<int>, "
-        "word_bounds array<long>, links array<int>, link_bounds array<long>, pairs array<long>, "
-        "uses array<long>")), "blocks")
+        "block long, words binary, links binary, link_counts binary, doc_id array<long>, "
+        "n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
+        "groups_sha256 array<string>, word_bounds array<long>, pairs array<long>, uses array<long>")),
+        "blocks")
 
     used = blocks.select(F.explode(F.arrays_zip("pairs", "uses")).alias("_p")).select("_p.*")
     counts = stored(used.groupBy("pairs").agg(F.sum("uses").alias("n")), "counts")
@@ -259,13 +272,13 @@ def rate_alignment(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
               .join(rated, "pairs").select("to", "position", "n", "best"))
 
     def rate(key: tuple, block: pa.Table, values: pa.Table) -> pa.Table:
-        row = {name: block[name].combine_chunks().flatten() for name in block.column_names[1:]}
-        at = values["position"].to_numpy()
-        links, words = row["links"].to_numpy(), row["words"].to_numpy()
+        words, links, counts = (unpacked(block[name][0].as_py()) for name in block.column_names[1:4])
+        row = {name: block[name].combine_chunks().flatten() for name in block.column_names[4:]}
+        at, link_bounds = values["position"].to_numpy(), np.append(0, np.cumsum(counts))
         for name, column in (("n_best", "best"), ("count_sum", "n")):
             of_pair = np.zeros(len(at), np.int64)
             of_pair[at] = values[column].to_numpy()
-            of_word = sums_between(of_pair[links], np.append(0, row["link_bounds"].to_numpy()))
+            of_word = sums_between(of_pair[links], link_bounds)
             row[name] = sums_between(of_word[words], np.append(0, row["word_bounds"].to_numpy()))
         return pa.table({name: row[name] for name in (
             "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")})

@@ -10,7 +10,8 @@ years, age 18-70, stored value Gamma(2, 50); five categories with their own cost
 1.3-2.5 markup; buyers in tiers of 20/30/50% ordering at weights 3:2:1; order status 70% Completed,
 10% Pending, 10% Shipped, 5% Cancelled, 5% Returned; 1-5 distinct products per order at
 40/30/15/10/5%; quantity 1-3 at 70/20/10%; a discount of up to 30% of one unit on 30% of lines;
-an acquisition record for 20% of orders.
+an acquisition record for 20% of orders. Subcategories, brands and channels are those of existing
+products and campaigns.
 """
 
 from __future__ import annotations
@@ -31,22 +32,9 @@ STATES = ("CA", "NY", "TX", "FL", "IL", "PA", "OH", "MI", "GA", "NC",
           "NJ", "VA", "WA", "AZ", "MA", "TN", "IN", "MO", "MD", "WI")
 STATE_WEIGHTS = (12, 6, 9, 6, 4, 4, 4, 3, 3, 3, 3, 3, 2, 2, 2, 2, 2, 2, 2, 38)
 
-# Subcategories, brands and unit cost range of each category.
-CATEGORIES = {
-    "Electronics": (("Smartphones", "Laptops", "Tablets", "Accessories", "Gaming"),
-                    ("Apple", "Samsung", "Sony", "HP", "Dell", "Microsoft"), (50, 800)),
-    "Clothing": (("Mens", "Womens", "Kids", "Shoes", "Accessories"),
-                 ("Nike", "Adidas", "Zara", "H&M", "Gap", "Levis"), (10, 150)),
-    "Home": (("Furniture", "Kitchen", "Decor", "Garden", "Storage"),
-             ("IKEA", "Target", "Home Depot", "Wayfair", "West Elm"), (20, 300)),
-    "Sports": (("Fitness", "Outdoor", "Team Sports", "Water Sports", "Winter"),
-               ("Nike", "Adidas", "Under Armour", "REI", "Patagonia"), (15, 200)),
-    "Books": (("Fiction", "Non-Fiction", "Educational", "Children", "Reference"),
-              ("Penguin", "Harper", "Random House", "Scholastic", "McGraw Hill"), (8, 40)),
-}
-
-# Marketing channels.
-CHANNELS = ("Google Ads", "Facebook", "Instagram", "Email", "YouTube", "TikTok", "Pinterest")
+# Range of unit costs in each category.
+UNIT_COSTS = {"Electronics": (50, 800), "Clothing": (10, 150), "Home": (20, 300), "Sports": (15, 200),
+              "Books": (8, 40)}
 
 ORDER_STATUSES = (("Completed", 0.70), ("Pending", 0.10), ("Shipped", 0.10),
                   ("Cancelled", 0.05), ("Returned", 0.05))
@@ -76,7 +64,9 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
 
 
 def pick(u: Column, values) -> Column:
-    """Element of ``values`` chosen uniformly by the draw ``u``."""
+    """Element of ``values`` chosen uniformly by the draw ``u``; NULL if there is none."""
+    if not values:
+        return F.lit(None).cast("string")
     arr = F.array(*[F.lit(v) for v in values])
     return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
 
@@ -123,19 +113,31 @@ def synth_customers(spark: SparkSession, n: int, as_of: date | str, seed: int =
     return out.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["customers"].fields])
 
 
-def synth_products(spark: SparkSession, n: int, as_of: date | str, seed: int = 42) -> DataFrame:
-    """``n`` products: category, subcategory, brand and cost by category, list price by markup."""
-    names = list(CATEGORIES)
+def labels(rows: DataFrame, column: str, by: str) -> dict[str, list[str]]:
+    """The distinct values of a label column for each value of another one."""
+    found = (rows.filter(F.col(column).isNotNull()).groupBy(by)
+             .agg(F.sort_array(F.collect_set(column)).alias("values")))
+    return {r[by]: r["values"] for r in found.collect()}
+
+
+def synth_products(spark: SparkSession, n: int, as_of: date | str, like: DataFrame,
+                   seed: int = 42) -> DataFrame:
+    """``n`` products: category, subcategory, brand and cost by category, list price by markup.
+
+    Subcategories and brands are drawn from those that the products in ``like`` have in the category.
+    """
+    names = list(UNIT_COSTS)
+    subcategories, brands = (labels(like, c, "category") for c in ("subcategory", "brand"))
     base = spark.range(n).withColumnRenamed("id", "i")
 
     def u(tag: str) -> Column:
         return uniform(seed, f"product.{tag}", "i")
 
     category = pick(u("category"), names)
-    sub = F.coalesce(*[F.when(category == c, pick(u("sub"), CATEGORIES[c][0])) for c in names])
-    brand = F.coalesce(*[F.when(category == c, pick(u("brand"), CATEGORIES[c][1])) for c in names])
-    lo = F.coalesce(*[F.when(category == c, F.lit(float(CATEGORIES[c][2][0]))) for c in names])
-    hi = F.coalesce(*[F.when(category == c, F.lit(float(CATEGORIES[c][2][1]))) for c in names])
+    sub = F.coalesce(*[F.when(category == c, pick(u("sub"), subcategories.get(c))) for c in names])
+    brand = F.coalesce(*[F.when(category == c, pick(u("brand"), brands.get(c))) for c in names])
+    lo = F.coalesce(*[F.when(category == c, F.lit(float(UNIT_COSTS[c][0]))) for c in names])
+    hi = F.coalesce(*[F.when(category == c, F.lit(float(UNIT_COSTS[c][1]))) for c in names])
     cost = F.round(lo + u("cost") * (hi - lo), 2)
     with_cat = base.select("i", category.alias("category"), sub.alias("subcategory"),
                            brand.alias("brand"), cost.alias("cost"))
@@ -151,8 +153,12 @@ def synth_products(spark: SparkSession, n: int, as_of: date | str, seed: int = 4
     return out.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["products"].fields])
 
 
-def synth_campaigns(spark: SparkSession, n: int, as_of: date | str, seed: int = 42) -> DataFrame:
-    """``n`` campaigns starting since 2020, lasting 7-89 days, with budgets and channels."""
+def synth_campaigns(spark: SparkSession, n: int, as_of: date | str, like: DataFrame,
+                    seed: int = 42) -> DataFrame:
+    """``n`` campaigns starting since 2020, lasting 7-89 days, with budgets and the channels of those
+    in ``like``."""
+    channels = [r.channel for r in like.filter("channel is not null").select("channel").distinct()
+                .orderBy("channel").collect()]
     d = as_of_date(as_of)
     start0 = F.lit("2020-01-01").cast("date")
     base = spark.range(n).withColumnRenamed("id", "i")
@@ -167,7 +173,7 @@ def synth_campaigns(spark: SparkSession, n: int, as_of: date | str, seed: int =
         start.alias("start_date"),
         F.date_add(start, (F.lit(7) + F.floor(u("days") * 83)).cast("int")).alias("end_date"),
         between(u("budget"), 1000, 50000).cast("decimal(10,2)").alias("budget"),
-        pick(u("channel"), CHANNELS).alias("channel"))
+        pick(u("channel"), channels).alias("channel"))
     return out.select(*[F.col(f.name).cast(f.dataType)
                         for f in SCHEMAS["marketing_campaigns"].fields])
 
@@ -286,8 +292,8 @@ def synthesize_shop_data(spark: SparkSession, target: str, as_of: date | str,
     n_customers, n_products, n_campaigns = customers.count(), products.count(), campaigns.count()
     tables = {
         "customers": synth_customers(spark, n_customers, as_of, seed),
-        "products": synth_products(spark, n_products, as_of, seed),
-        "marketing_campaigns": synth_campaigns(spark, n_campaigns, as_of, seed),
+        "products": synth_products(spark, n_products, as_of, products, seed),
+        "marketing_campaigns": synth_campaigns(spark, n_campaigns, as_of, campaigns, seed),
     }
     counts = []
     for name, df in tables.items():

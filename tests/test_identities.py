@@ -16,7 +16,7 @@ from shopsight.operators.facts import cohort_sizes
 from shopsight.plans import jobs
 from shopsight.sources import synthetic
 from shopsight.sources.schemas import SCHEMAS
-from shopsight.sources.tables import ShopTables, load_tables
+from shopsight.sources.tables import ShopTables, load_tables, read_table
 
 AS_OF = dt.date(2025, 9, 30)
 
@@ -31,11 +31,12 @@ def test_segment_rules_cover_the_score_cube(spark):
 
 
 @pytest.fixture(scope="module")
-def clean_shop(spark, tmp_path_factory):
+def clean_shop(spark, sf0001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("shop"))
     synthetic.synthesize_shop_data(
         spark, folder, AS_OF, synthetic.synth_customers(spark, 600, AS_OF),
-        synthetic.synth_products(spark, 80, AS_OF), synthetic.synth_campaigns(spark, 10, AS_OF))
+        synthetic.synth_products(spark, 80, AS_OF, read_table(spark, sf0001, "products")),
+        synthetic.synth_campaigns(spark, 10, AS_OF, read_table(spark, sf0001, "marketing_campaigns")))
     return load_tables(spark, folder, optional=("order_status_log",))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from shopsight.operators import quality
+from shopsight.operators import customers, quality
 from shopsight.sources.schemas import SCHEMAS
 from shopsight.sources.tables import ShopTables
 
@@ -80,3 +80,12 @@ def test_table_counts_include_empty_tables(spark):
     t = _tables(spark, customers=[_customer(1, "a@x.io"), _customer(1, "a@x.io")])
     got = {r["table_name"]: r["record_count"] for r in quality.table_counts(t).collect()}
     assert got["customers"] == 2 and got["order_items"] == 0 and len(got) == 7
+
+
+def test_keys_are_looked_up_by_exact_email(spark):
+    emails = ((3, "b@example.com"), (5, "a@example.com"), (7, "b@example.com"), (9, None))
+    keys = customers.assign_customer_keys(_tables(spark, customers=[(*e, *[None] * 10) for e in emails]))
+    asked = spark.createDataFrame([("a@example.com",), ("b@example.com",), ("B@example.com",), (None,)],
+                                  "email string")
+    found = {r.email: r.customer_key for r in customers.lookup_customer_key(keys, asked).collect()}
+    assert found == {"b@example.com": 1, "a@example.com": 2, "B@example.com": None, None: None}

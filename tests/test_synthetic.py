@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 
 from shopsight.operators import quality
 from shopsight.sources import synthetic
-from shopsight.sources.tables import load_tables
+from shopsight.sources.tables import load_tables, read_table
 
 AS_OF = dt.date(2025, 9, 30)
 
 
-def test_synthetic_shop_passes_checks(spark, scratch):
+def test_synthetic_shop_passes_checks(spark, scratch, sf0001):
     customers = synthetic.synth_customers(spark, 800, AS_OF)
-    products = synthetic.synth_products(spark, 120, AS_OF)
-    campaigns = synthetic.synth_campaigns(spark, 12, AS_OF)
+    known = {n: read_table(spark, sf0001, n) for n in ("products", "marketing_campaigns")}
+    products = synthetic.synth_products(spark, 120, AS_OF, known["products"])
+    campaigns = synthetic.synth_campaigns(spark, 12, AS_OF, known["marketing_campaigns"])
     counts = {r["table_name"]: r["record_count"] for r in synthetic.synthesize_shop_data(
         spark, scratch, AS_OF, customers, products, campaigns).collect()}
     assert counts["order_headers"] == 4000 and counts["customers"] == 800
     assert 1.8 * 4000 <= counts["order_items"] <= 2.4 * 4000
     t = load_tables(spark, scratch, optional=("order_status_log",))
+    for name, columns in (("products", ["category", "subcategory"]), ("products", ["category", "brand"]),
+                          ("marketing_campaigns", ["channel"])):
+        new = t.table(name).select(columns).distinct()
+        assert new.count() > 1 and new.subtract(known[name].select(columns)).count() == 0
     assert all(r["violations"] == 0 for r in quality.validate_constraints(t).collect())
     assert all(r["orphans"] == 0 for r in quality.check_foreign_keys(t).collect())
     shares = {r["order_status"]: r["n"] / 4000 for r in

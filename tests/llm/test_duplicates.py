@@ -10,7 +10,8 @@ import pytest
 
 from shopsight.functions.components import connected_components
 from shopsight.llm.line_runs import remove_line_runs
-from shopsight.llm.ngram_join import keep_one_of_each_group, near_duplicates
+from shopsight.llm.ngram_join import (apart, keep_one_of_each_group, likeliest_pairs,
+                                       near_duplicates)
 from shopsight.llm.repeated_windows import remove_repeats
 from tests.llm.rows import frame, odd_corpus, ordered, prose
 
@@ -157,3 +158,16 @@ def test_long_lines_and_copies_of_short_texts_go(spark):
                                   keep_one_of_each_group])
 def test_no_rows_give_no_rows(spark, work):
     assert work(frame(spark, [])).count() == 0
+
+
+def test_a_group_is_compared_with_one_of_its_sets_first(spark):
+    pairs = spark.createDataFrame([(a, b) for b in range(8) for a in range(b)] + [(7, 20), (30, 31)],
+                                  "a long, b long")
+    found = ordered(tuple(r) for r in likeliest_pairs(pairs).collect())
+    assert found == ordered([(k, 7) for k in range(7)] + [(7, 20), (30, 31)])
+
+
+def test_pairs_within_a_component_are_not_compared_again(spark):
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (5, 6)], "a long, b long")
+    roots = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "node long, root long")
+    assert ordered(tuple(r) for r in apart(pairs, roots).collect()) == [(3, 4), (5, 6)]

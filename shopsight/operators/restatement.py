@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.dates import as_of_date, month_key, utc_date
 from shopsight.functions.money import money, net_revenue
+from shopsight.operators.facts import line_tasks
 from shopsight.operators.feed import latest_event_key
 from shopsight.sources.tables import ShopTables
 
@@ -31,11 +32,13 @@ def order_changes(t: ShopTables) -> DataFrame:
                     order_month=F.trunc("order_date", "month"))
     events = known(t.order_status_log.groupBy("order_id", first_close("ingested_at").alias("close"))
                    .agg(F.max(latest_event_key()).alias("event")), event=F.col("event"))
-    lines = known(t.order_items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    tasks = line_tasks(t.order_items)
+    lines = known(t.order_items.repartition(tasks, "order_id").dropDuplicates(["order_id", "order_item_id"])
                   .groupBy("order_id", first_close("created_at").alias("close"))
                   .agg(F.sum(net_revenue()).alias("revenue")), revenue=money("revenue"))
     closes = (headers.unionByName(events, allowMissingColumns=True)
-              .unionByName(lines, allowMissingColumns=True).groupBy("order_id", "close")
+              .unionByName(lines, allowMissingColumns=True).repartition(tasks, "order_id")
+              .groupBy("order_id", "close")
               .agg(F.max("order_month").alias("order_month"), F.max("event").alias("event"),
                    F.sum("revenue").alias("revenue")))
 

@@ -8,8 +8,9 @@ from collections import Counter
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
 
-from shopsight.operators import baskets
+from shopsight.operators import baskets, facts
 from shopsight.sources.schemas import SCHEMAS
 from shopsight.sources.tables import ShopTables, load_tables
 
@@ -81,3 +82,23 @@ def test_rules_match_definitions(spark):
     assert r12["together"] == 2 and abs(r12["support"] - 2 / 4) < 1e-12
     assert abs(r12["confidence"] - 2 / 3) < 1e-12 and abs(r21["confidence"] - 1.0) < 1e-12
     assert abs(r12["lift"] - (2 / 3) / (2 / 4)) < 1e-12
+
+
+def test_more_order_lines_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 10)
+    shop = _shop(spark, [(k // 2, k) for k in range(1000)])
+    assert facts.net_lines(shop).rdd.getNumPartitions() == 100
+
+
+def test_recommendations_skip_partners_that_are_bought_already(spark):
+    # Made-up orders: customer 1 has products 1 to 3, so only the last partner of product 1 is new.
+    lines = [(o, p) for o in range(3) for p in (1, 2, 3)] + [(o, p) for o in (3, 4) for p in (1, 4)]
+    shop = _shop(spark, lines + [(5, 1)])
+    products = spark.createDataFrame([(p, f"product {p}") for p in range(1, 5)],
+                                     "product_id long, product_name string")
+    buyer = F.when(F.col("order_id") >= 3, F.col("order_id")).otherwise(1).cast("long")
+    shop = shop.replace(products=products,
+                        order_headers=shop.order_headers.withColumn("customer_id", buyer))
+    got = sorted((r["customer_id"], r["position"], r["product_id"])
+                 for r in baskets.product_recommendations(shop, min_orders=2, n=1).collect())
+    assert got == [(1, 1, 4), (3, 1, 2), (4, 1, 2), (5, 1, 2)]

@@ -47,14 +47,29 @@ def similar_dates(people: DataFrame) -> DataFrame:
     with a day, or a date and its swapped form. So the calendar bounds every group.
     """
     year, month, day = F.year("birth_date"), F.month("birth_date"), F.day("birth_date")
-    keys = F.array(F.array(F.lit(0), year, month), F.array(F.lit(1), year, day),
-                   F.array(F.lit(2), month, day),
-                   F.array(F.lit(3), year, F.least(month, day), F.greatest(month, day)))
+
+    def key(kind: int, year: Column, month: Column, day: Column) -> Column:
+        """One number, as each account sends four of them."""
+        return ((year * 100 + month) * 100 + day) * 4 + kind
+
+    none = F.lit(0)
+    keys = F.array(key(0, year, month, none), key(1, year, none, day), key(2, none, month, day),
+                   key(3, year, F.least(month, day), F.greatest(month, day)))
     return (people.select("node", "name", F.explode(keys).alias("key")).groupBy("name", "key")
             .agg(F.min("node").alias("b"), F.collect_list("node").alias("nodes"))
             .filter(F.size("nodes") > 1).select(F.explode("nodes").alias("a"), "b"))
 
 
+def shifts(number: int, less: int) -> range:
+    """By how many characters part ``number`` of a name can be moved in one that is ``less`` longer.
+
+    Each part before it that is not whole takes an edit, and so does each one behind it. If the part
+    is moved further than either side's edits explain, another part is whole and is found instead.
+    """
+    before, behind = number, EDITS - number
+    return range(max(-before, less - behind), min(before, less + behind) + 1)
+
+
 def similar_names(people: DataFrame) -> DataFrame:
     """Links between names with equal birth dates that are at most ``EDITS`` edits apart."""
     size = F.length("name")
@@ -65,15 +80,14 @@ def similar_names(people: DataFrame) -> DataFrame:
         end = F.floor(length * (number + 1) / PARTS).cast("int")
         inside = (start + shift >= 0) & (end + shift <= size)
         text = F.substring("name", start + shift + 1, end - start)
-        return F.when(inside, F.struct(F.lit(number).alias("number"), length.alias("length"),
-                                       text.alias("text")))
+        # Parts with equal hashes only cost a comparison.
+        return F.when(inside, F.xxhash64(F.lit(number), length, text))
 
     kept = people.select("birth_date", F.col("node").alias("b"), F.col("name").alias("name_b"),
                          F.explode(F.array(*(part(i, size) for i in range(PARTS)))).alias("part"))
-    # The longer name looks for parts of names up to two characters shorter. Edits before a part move
-    # it, and edits behind it make up for the rest of the difference.
+    # The longer name looks for parts of names up to two characters shorter.
     sought = [part(i, size - less, shift) for less in range(EDITS + 1) for i in range(PARTS)
-              for shift in range(-((EDITS - less) // 2), (EDITS + less) // 2 + 1)]
+              for shift in shifts(i, less)]
     seeking = people.select("birth_date", F.col("node").alias("a"), "name",
                             F.explode(F.array_distinct(F.array_compact(F.array(*sought)))).alias("part"))
     return (seeking.join(kept, ["birth_date", "part"])

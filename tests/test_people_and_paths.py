@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopsight.operators.channels import channel_revenue_credit, path_steps, removal_effects
-from shopsight.operators.people import account_owners, shared_accounts
+from shopsight.operators.people import account_owners, shared_accounts, shifts, similar_names
 from shopsight.operators.sequences import purchase_sequences
 from shopsight.sources.tables import load_tables, read_table
 
@@ -84,6 +85,18 @@ def test_people_with_misspelt_names(spark):
     assert sorted(map(tuple, found.collect())) == [([1], [1, 4]), ([2, 3], [2])]
 
 
+def test_few_parts_find_all_similar_names(spark):
+    # Names are made up for the test.
+    assert sum(len(shifts(part, less)) for part in range(3) for less in range(3)) == 12
+    rng = random.Random(5)
+    names = sorted({"".join(rng.choices("ab ", k=rng.randint(3, 10))) for _ in range(400)})
+    born = dt.date(1980, 3, 4)
+    people = spark.createDataFrame([(i, n, born) for i, n in enumerate(names)],
+                                   "node long, name string, birth_date date")
+    found = {(min(r), max(r)) for r in similar_names(people).collect()}
+    assert found == {(a, b) for b in range(len(names)) for a in range(b) if edits(names[a], names[b]) <= 2}
+
+
 def test_effects_of_a_worked_example():
     # Paths: A-B-bought, A-lost, B-bought, B-lost. Two thirds of what reaches B is bought, so the chance
     # of a purchase is 1/2 * 1/2 * 2/3 + 1/2 * 2/3 = 1/2, without A it is 1/3, and without B 0.

@@ -6,12 +6,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from shopsight.functions.components import connected_components
 from shopsight.llm.line_runs import remove_line_runs
-from shopsight.llm.ngram_join import (apart, keep_one_of_each_group, likeliest_pairs,
-                                       near_duplicates)
+from shopsight.llm.ngram_join import (apart, common_shingles, differing_bits, full_sketch,
+                                       keep_one_of_each_group, likeliest_pairs, near_duplicates)
 from shopsight.llm.repeated_windows import remove_repeats
 from tests.llm.rows import frame, odd_corpus, ordered, prose
 
@@ -85,6 +86,24 @@ def test_passages_that_dozens_of_different_texts_share(spark):
     assert ordered(found) == ordered(jaccard_groups(rows, 5, 80))
 
 
+def test_common_ngrams_can_be_looked_up(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    common = common_shingles(frame(spark, [(i, text, "en") for i in range(40)]).coalesce(1), 5)
+    assert len(common) == 96 and (common[1:] > common[:-1]).all()
+
+
+def test_full_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    codes = np.unique(rng.integers(0, 2**64, 6000, np.uint64))
+    for begin, end in [(0, 6000), (0, 4000), (900, 5000), (3000, 6000), (5990, 6000)]:
+        a, b = codes[:4500], codes[begin:end]
+        apart_by = len(np.setxor1d(a, b))
+        differ = differing_bits(full_sketch(a), full_sketch(b))
+        assert differ <= apart_by and differ % 2 == apart_by % 2
+    # Long sets with nothing in common are told apart.
+    assert 180 * differing_bits(full_sketch(codes[:3000]), full_sketch(codes[3000:])) > 20 * 6000
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = keep_one_of_each_group(frame(spark, odd_corpus()))
     ids = [r.doc_id for r in kept.collect()]

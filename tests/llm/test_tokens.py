@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import Counter
@@ -13,7 +14,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from shopsight.llm.piece_encoding import PieceEncoder, encode_pieces
-from shopsight.llm.token_alignment import align_tokens, rate_alignment
+from shopsight.llm.token_alignment import TokenAligner, align_tokens, rate_alignment
 from tests.llm.rows import frame, odd_corpus, ordered
 
 TEXTS = [None, "", " ", "  two  <|endoftext|> \n x　y \n\n  z ", "a ▁b", "x" * 300 + "\n" * 5,
@@ -104,3 +105,34 @@ def test_alignment_matches_a_walk_over_both_token_lists(spark, files, library):
     assert ordered(align_tokens(docs, *files).collect()) == ordered(
         (i, ";".join(groups)) for i, _, _, groups, _ in walked)
     assert rate_alignment(docs.limit(0), *files).count() == 0
+
+
+class CountedTokenizer:
+    """A tokenizer that counts the texts it gets."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_joined_words_are_aligned_as_single_ones(files):
+    with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
+        definition, model = a.read(), b.read()
+    aligner = TokenAligner(definition, model)
+    aligner.load()
+    words = [f" {k}th" if k % 3 else f"\n  é{k};" for k in range(2000)] + ["  ", "  x", "\n\n", " y"]
+    single = [aligner.align([w]).groups[0] for w in words]
+    aligner.tokenizer = counted = CountedTokenizer(aligner.tokenizer)
+    assert aligner.align(words).groups == single
+    assert counted.texts < len(words) / 20
+
+    # A vocabulary made up for the test: its first merge joins a letter with the space behind it.
+    changed = json.loads(definition)
+    changed["pre_tokenizer"]["use_regex"] = False
+    changed["model"]["vocab"]["xĠ"] = len(changed["model"]["vocab"]) + 1
+    changed["model"]["merges"].insert(0, ["x", "Ġ"])
+    aligner = TokenAligner(json.dumps(changed), model)
+    assert aligner.align([" x", " y"]).groups == [aligner.align([w]).groups[0] for w in (" x", " y")]

incremental_monthly_kpis: look up first purchases once to find touched months

Symptom: each refresh scanned all order headers again and again to find the months that new rows touch.
Evidence: first purchases were worked out over all history both before and after the new rows; the later one is either the earlier one or a new order, and the months of new orders count anyway.
Fix: only first purchases before the new rows are looked up, and new orders are read once; the months found are the same.
Effect: at 1 GB of input CPU 1962 -> 2049 s, shuffle 6.97 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 16.97 -> 15.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 269 -> 253 MB; at 6 GB of input CPU 9299 -> 6133 s, shuffle 42.79 -> 41.68 GB, spill 0.00 -> 0.00 GB, read 101.74 -> 90.32 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 873 -> 839 MB; with hot keys, at 1 GB of input CPU 2325 -> 1356 s, shuffle 6.38 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 16.72 -> 14.85 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 1853 -> 1853 MB.

@@ -2,11 +2,11 @@
 
 State is a committed table of monthly metrics whose commit token is the high-water mark of
 ``created_at`` processed so far. A refresh up to a new mark looks only at rows created after the
-old mark, works out the months they touch (the months of their orders, plus the old and new
-first-purchase months of the customers whose history changed), recomputes just those months
-from the tables as they stand, and commits the merged table together with the new mark. A stop
-before the commit leaves the previous mark, so the next run redoes the same work; a refresh to a
-mark already reached changes nothing.
+old mark, works out the months they touch (the months of their orders, plus the months in which
+the customers of new orders had first bought), recomputes just those months from the tables as
+they stand, and commits the merged table together with the new mark. A stop before the commit
+leaves the previous mark, so the next run redoes the same work; a refresh to a mark already
+reached changes nothing.
 """
 
 from __future__ import annotations
@@ -42,22 +42,31 @@ def visible_until(t: ShopTables, mark: dt.datetime | None) -> ShopTables:
     return t.replace(order_items=upto(t.order_items), order_headers=upto(t.order_headers))
 
 
-def touched_months(t: ShopTables, old: dt.datetime, new: dt.datetime) -> list[str]:
-    """Months whose metrics can change when rows created in ``(old, new]`` arrive."""
+def months_of_new_rows(t: ShopTables, old: dt.datetime, new: dt.datetime) -> DataFrame:
+    """Months whose metrics can change when rows created in ``(old, new]`` arrive.
+
+    The one column, ``month``, can hold repeats and NULLs. With the new rows, a customer's first
+    purchase is the one before them or one of them, so only the one before has to be looked up.
+    """
     def created_between(df: DataFrame) -> DataFrame:
         return df.filter((F.col("created_at") > F.lit(old)) & (F.col("created_at") <= F.lit(new)))
 
     now = visible_until(t, new)
-    new_headers = created_between(t.order_headers).select("order_id", "customer_id", "order_date")
-    new_line_orders = (created_between(t.order_items).select("order_id").distinct()
-                       .join(now.order_headers.select("order_id", "order_date"), "order_id"))
-    months = (new_headers.select(month_key("order_date").alias("month"))
-              .unionByName(new_line_orders.select(month_key("order_date").alias("month"))))
-    changed = new_headers.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    before = customer_cohorts(visible_until(t, old)).join(changed, "customer_id")
-    after = customer_cohorts(now).join(changed, "customer_id")
-    months = (months.unionByName(before.select(F.col("cohort_month").alias("month")))
-              .unionByName(after.select(F.col("cohort_month").alias("month"))))
+    # At most one row per customer and month, so no customer's orders fill a task of the join.
+    new_orders = (created_between(t.order_headers)
+                  .select("customer_id", month_key("order_date").alias("month")).distinct())
+    before = customer_cohorts(visible_until(t, old)).select("customer_id", "cohort_month")
+    of_orders = (new_orders.join(before, "customer_id", "left")
+                 .select(F.explode(F.array("month", "cohort_month")).alias("month")))
+    of_lines = (created_between(t.order_items).select("order_id").distinct()
+                .join(now.order_headers.select("order_id", "order_date"), "order_id")
+                .select(month_key("order_date").alias("month")))
+    return of_orders.unionByName(of_lines)
+
+
+def touched_months(t: ShopTables, old: dt.datetime, new: dt.datetime) -> list[str]:
+    """The months of :func:`months_of_new_rows`, each once and in order."""
+    months = months_of_new_rows(t, old, new)
     # One row per calendar month at most: the list is bounded by the date span.
     return sorted(r["month"] for r in months.filter(F.col("month").isNotNull())
                   .distinct().collect())

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from shopsight.operators import baskets, cohorts, customers, kpi, products, rfm, sales
 from shopsight.plans.jobs import AS_OF
 from shopsight.session import table_dir
-from shopsight.operators.facts import materialize_completed_lines
+from shopsight.operators.facts import (customer_order_facts, materialize_completed_lines,
+                                       order_facts)
 from shopsight.sinks.export import export_report
 from shopsight.sinks.versioned import table_state
 from shopsight.sources.schemas import TABLE_NAMES
@@ -89,6 +91,10 @@ def run_report_suite(t: ShopTables, root: str, as_of: date,
         return _written(spark, root, as_of, reports)
     # Completed lines feed nearly every report: de-duplicate and join them once per run.
     shared = materialize_completed_lines(t, f"{root.rstrip('/')}/_work/{uuid.uuid4().hex}")
+    # Several reports start from these sums per order, customer and product. Spark works each out
+    # for the first report that needs it, and reads it from disk wherever it comes up again.
+    kept = [sums(shared).persist(StorageLevel.DISK_ONLY)
+            for sums in (order_facts, customer_order_facts, products.product_metrics)]
     log_lock = threading.Lock()
 
     def run(name: str) -> None:
@@ -100,9 +106,13 @@ def run_report_suite(t: ShopTables, root: str, as_of: date,
 
     # Reports are independent Spark jobs; submitting a few at once keeps the cluster busy while
     # small reports wait on scheduling.
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for future in [pool.submit(run, name) for name in todo]:
-            future.result()
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for future in [pool.submit(run, name) for name in todo]:
+                future.result()
+    finally:
+        for sums in kept:
+            sums.unpersist()
     return _written(spark, root, as_of, reports)
 
 

@@ -7,9 +7,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from shopsight.operators import customers, kpi, sales
+from shopsight.operators import baskets, customers, kpi, products, sales
+from shopsight.operators.facts import materialize_completed_lines
 from shopsight.plans.report_suite import completed, report_path, run_report_suite
 from shopsight.sources.tables import load_tables
+from tests.plans import plan_text
 
 AS_OF = dt.date(2025, 9, 30)
 SUBSET = {
@@ -63,3 +65,31 @@ def test_changed_tables_lead_to_new_reports(spark, scratch, sf0001):
                      only)
     assert _text(report_path(scratch, "business_summary", AS_OF)) != before
     assert completed(spark, scratch).count() == 2
+
+
+def test_reports_share_sums_within_a_run(spark, scratch, sf0001):
+    starts = {"seasons": lambda t, d: sales.month_seasonality(t),
+              "values": lambda t, d: customers.value_segments(t),
+              "top": lambda t, d: products.top_products(t)}
+    plans, tables = {}, []
+
+    def watched(name):
+        def report(t, d):
+            tables.append(t)
+            plans[name] = plan_text(starts[name](t, d))
+            return starts[name](t, d)
+        return report
+
+    run_report_suite(load_tables(spark, sf0001), scratch, AS_OF, {n: watched(n) for n in starts},
+                     parallelism=1)
+    assert all("InMemoryTableScan" in plan for plan in plans.values()), plans
+    # Nothing stays stored after the run.
+    assert not any("InMemoryTableScan" in plan_text(starts[n](tables[0], AS_OF)) for n in starts)
+
+
+def test_shared_lines_give_the_same_reports(spark, scratch, odd):
+    t = load_tables(spark, odd)
+    shared = materialize_completed_lines(t, f"{scratch}/lines")
+    pairs = baskets.product_pairs(shared, 1)
+    assert "order_headers" not in plan_text(pairs)
+    assert sorted(pairs.collect()) == sorted(baskets.product_pairs(t, 1).collect())

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from shopsight.operators import baskets, cohorts, customers, kpi, products, rfm, sales
 from shopsight.plans.jobs import AS_OF
 from shopsight.session import table_dir
-from shopsight.operators.facts import (customer_order_facts, materialize_completed_lines,
-                                       order_facts)
+from shopsight.operators.facts import materialize_completed_lines, order_facts
 from shopsight.sinks.export import export_report
 from shopsight.sinks.versioned import table_state
 from shopsight.sources.schemas import TABLE_NAMES
@@ -91,10 +90,10 @@ def run_report_suite(t: ShopTables, root: str, as_of: date,
         return _written(spark, root, as_of, reports)
     # Completed lines feed nearly every report: de-duplicate and join them once per run.
     shared = materialize_completed_lines(t, f"{root.rstrip('/')}/_work/{uuid.uuid4().hex}")
-    # Several reports start from these sums per order, customer and product. Spark works each out
-    # for the first report that needs it, and reads it from disk wherever it comes up again.
-    kept = [sums(shared).persist(StorageLevel.DISK_ONLY)
-            for sums in (order_facts, customer_order_facts, products.product_metrics)]
+    # Several reports start from the sums per order. Spark works them out for the first that needs
+    # them, and reads them from disk wherever they come up again. They are exact; means of doubles
+    # would depend on the order in which rows are stored.
+    kept = order_facts(shared).persist(StorageLevel.DISK_ONLY)
     log_lock = threading.Lock()
 
     def run(name: str) -> None:
@@ -111,8 +110,7 @@ def run_report_suite(t: ShopTables, root: str, as_of: date,
             for future in [pool.submit(run, name) for name in todo]:
                 future.result()
     finally:
-        for sums in kept:
-            sums.unpersist()
+        kept.unpersist()
     return _written(spark, root, as_of, reports)
 
 
